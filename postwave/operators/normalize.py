@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postwave import BUCKET_SECONDS, PLATFORMS
 from postwave.functions.json import json_field, json_text
+from postwave.functions.once import computed_once
 from postwave.functions.text import json_strip
 from postwave.functions.time import (
     facebook_offset, floor_to_bucket, instagram_seconds, iso_clock, parse_wall_clock,
@@ -118,18 +119,6 @@ def classify_posts(records: DataFrame, value: str = "value",
     return computed_once(staged.select(*records.columns, *POST_COLUMNS, "reason"))
 
 
-def computed_once(df: DataFrame) -> DataFrame:
-    """Pass rows through a one-row generator so their columns are evaluated once.
-
-    Catalyst pushes a filter on a derived column down through projections by
-    substituting the column's full expression; for the decoder that would
-    repeat every JSON parse inside the filter (and overflow the 64 KB method
-    limit of generated code).  Filters and aggregates cannot be pushed through
-    a generator, so downstream operators reference the computed values.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
 def accepted_posts(classified: DataFrame, keep=("kafka_partition", "kafka_offset", "arrival_ts")) -> DataFrame:
     """Accepted records of a classified frame, narrowed to ``keep`` plus the post columns."""
     return classified.where(F.col("reason").isNull()).select(*keep, *POST_COLUMNS)
