@@ -89,3 +89,21 @@ def rollup_distinct_values(posts: DataFrame) -> DataFrame:
     return per_author.groupBy(*KEYS).agg(
         F.sum("posts").alias("count"), F.count(F.lit(1)).alias("unique_count")
     )
+
+
+def batched_rollup(posts: DataFrame) -> DataFrame:
+    """Posts, per-batch additive and exact distinct authors per platform bucket.
+
+    ``posts`` carries a ``batch_id``.  ``unique_additive`` counts distinct
+    (batch, author) pairs, which is what a store summing per-batch distinct
+    counts holds; ``unique_exact`` counts distinct authors.
+    """
+    per_batch = posts.groupBy(*KEYS, "user_id", "batch_id").agg(F.count(F.lit(1)).alias("posts"))
+    per_author = per_batch.groupBy(*KEYS, "user_id").agg(
+        F.sum("posts").alias("posts"), F.count(F.lit(1)).alias("batches")
+    )
+    return per_author.groupBy(*KEYS).agg(
+        F.sum("posts").alias("count"),
+        F.sum("batches").alias("unique_additive"),
+        F.count(F.lit(1)).alias("unique_exact"),
+    )

@@ -134,3 +134,15 @@ def approx_top_authors(spark: SparkSession, folder: str) -> DataFrame:
     """Authors with at least one percent of their platform's posts."""
     return approx.heavy_hitters(posts(spark, folder))
 
+
+
+def forecast_post_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-day posts per platform and bucket from daily and weekly patterns."""
+    from postwave.operators.patterns import forecast_next_day
+    return forecast_next_day(rollup.exact_rollup(posts(spark, folder)))
+
+
+def anomalous_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Platform buckets far above their normal posts or posts per author."""
+    from postwave.operators.patterns import anomalous_buckets as flag
+    return flag(rollup.exact_rollup(posts(spark, folder)))
