@@ -55,8 +55,8 @@ def forecast_next_day(rollup: DataFrame, history_days: int = HISTORY_DAYS) -> Da
               (grid["social_media"] == weekday["social_media"]) & (F.dayofweek("_target") == F.col("_tdow")), "left")
         .drop(weekday["social_media"])
     )
-    slot_mean = F.coalesce(F.col("_slot_posts"), F.lit(0)) / F.col("_days")
-    factor = F.coalesce(F.col("_dow_mean") / F.col("_daily_mean"), F.lit(1.0))
+    slot_mean = F.try_divide(F.coalesce(F.col("_slot_posts"), F.lit(0)), F.col("_days"))
+    factor = F.coalesce(F.try_divide(F.col("_dow_mean"), F.col("_daily_mean")), F.lit(1.0))
     start = F.unix_date("_target").cast("bigint") * 86400
     return out.select(
         "social_media",
@@ -74,7 +74,7 @@ def anomalous_buckets(rollup: DataFrame, threshold: float = 3.0) -> DataFrame:
     posts per author from all buckets of the platform.  A burst of posts from
     few authors (a bot) shows as a high posts-per-author score.
     """
-    r = _with_slot(rollup).withColumn("ppa", F.col("count") / F.col("unique_count"))
+    r = _with_slot(rollup).withColumn("ppa", F.try_divide(F.col("count"), F.col("unique_count")))
     by_slot = r.groupBy("social_media", "slot").agg(
         F.avg("count").alias("expected_count"), F.stddev_samp("count").alias("_sd")
     )
@@ -82,8 +82,8 @@ def anomalous_buckets(rollup: DataFrame, threshold: float = 3.0) -> DataFrame:
         F.avg("ppa").alias("_ppa_mean"), F.stddev_samp("ppa").alias("_ppa_sd")
     )
     scored = r.join(by_slot, ["social_media", "slot"]).join(by_platform, "social_media")
-    count_z = (F.col("count") - F.col("expected_count")) / F.col("_sd")
-    ppa_z = (F.col("ppa") - F.col("_ppa_mean")) / F.col("_ppa_sd")
+    count_z = F.try_divide(F.col("count") - F.col("expected_count"), F.col("_sd"))
+    ppa_z = F.try_divide(F.col("ppa") - F.col("_ppa_mean"), F.col("_ppa_sd"))
     scored = scored.withColumns({"count_z": count_z, "ppa_z": ppa_z})
     reason = (
         F.when(F.col("count_z") > threshold, F.lit("post_burst"))

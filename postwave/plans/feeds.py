@@ -61,21 +61,23 @@ def poll_feed_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_replay_suppression(spark: SparkSession, folder: str) -> DataFrame:
     """The poll bridge run once per UTC day of polls, carrying each feed's last head between runs.
 
-    Each run reads only its own day's polls plus the carried heads, appends its
-    messages to the output table and writes the heads for the next run.  The
-    list of days is a handful of dates; each run is a distributed job.
+    Lines are first staged by the UTC day of their poll's first capture, so
+    each run reads only its own day.  A run sees its polls plus the heads
+    carried from earlier runs, appends its messages to the output table and
+    writes the heads for the next run.  The day list is a handful of dates;
+    each run is a distributed job.
     """
     out = fresh_dir(spark, "poll-incremental")
     lines = _lines(spark, folder)
     poll_day = lines.groupBy("poll_id").agg(utc_date(F.min("polled_at")).alias("_day"))
-    days = sorted(r["_day"] for r in poll_day.select("_day").distinct().collect())
+    write_table(lines.join(poll_day, "poll_id"), f"{out}/by_day", partition_by=["_day"])
+    staged = spark.read.parquet(f"{out}/by_day")
+    days = sorted(r["_day"] for r in staged.select("_day").distinct().collect())
     carried = None
     for i, day in enumerate(days):
-        ids = poll_day.where(F.col("_day") == F.lit(day)).select("poll_id")
-        todays = lines.join(ids, "poll_id", "left_semi")
+        todays = staged.where(F.col("_day") == F.lit(day)).drop("_day")
         polls = feeds.previous_heads(feeds.assemble_polls(todays), carried)
-        status = feeds.repair_polls(polls)
-        write_table(feeds.explode_polls(status), f"{out}/messages", mode="append")
+        write_table(feeds.explode_polls(feeds.repair_polls(polls)), f"{out}/messages", mode="append")
         heads = feeds.last_heads(polls.select("feed_id", "poll_id", "head"))
         if carried is not None:
             heads = _keep_latest(heads, carried)

@@ -124,3 +124,65 @@ def classify(value, apply_offset=False):
     s = int(t.timestamp())
     bucket = datetime.datetime.fromtimestamp(s - s % 300, datetime.timezone.utc)
     return (None, tag, t, bucket, a)
+
+
+# ------------------------------------------------------------------ tables
+
+def read_rows(path, columns):
+    """Rows of a Parquet table as dicts (timestamps as aware UTC datetimes)."""
+    import pyarrow.parquet as pq
+    return pq.read_table(path, columns=columns).to_pylist()
+
+
+def utc(ts):
+    if ts is None:
+        return None
+    return ts if ts.tzinfo else ts.replace(tzinfo=datetime.timezone.utc)
+
+
+def topic_records(path):
+    """Distinct records of the post topic: {(partition, offset): row}."""
+    out = {}
+    for r in read_rows(path, ["topic", "kafka_partition", "kafka_offset", "arrival_ts", "value"]):
+        if r["topic"] == "social-posts":
+            r["arrival_ts"] = utc(r["arrival_ts"])
+            out[(r["kafka_partition"], r["kafka_offset"])] = r
+    return out
+
+
+def normalized(records, apply_offset=False):
+    """Accepted posts as dicts with platform, times, bucket, author and the record fields."""
+    posts = []
+    for key, r in records.items():
+        reason, platform, t, bucket, author = classify(r["value"], apply_offset)
+        if reason is None:
+            posts.append(dict(key=key, arrival_ts=r["arrival_ts"], social_media=platform,
+                              event_time=t, timestamp=bucket, user_id=author, value=r["value"]))
+    return posts
+
+
+EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
+
+
+def micros(ts):
+    return (ts - EPOCH) // datetime.timedelta(microseconds=1)
+
+
+def floor_seconds(ts, width):
+    us = micros(ts)
+    return EPOCH + datetime.timedelta(microseconds=us - us % (width * 1_000_000))
+
+
+def window2(ts):
+    return floor_seconds(ts, 2)
+
+
+def exact_rollup(posts, key):
+    """{key: (posts, distinct authors)} with a None author counting as one author."""
+    groups = {}
+    for p in posts:
+        k = key(p)
+        c, authors = groups.get(k, (0, set()))
+        authors.add(p["user_id"])
+        groups[k] = (c + 1, authors)
+    return {k: (c, len(a)) for k, (c, a) in groups.items()}
