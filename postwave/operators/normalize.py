@@ -19,7 +19,6 @@ from postwave.functions.time import (
     facebook_offset, floor_to_bucket, instagram_seconds, iso_clock, parse_wall_clock,
     shift_to_utc, twitter_clock, twitter_offset,
 )
-from postwave.sources.tables import RECORD_KEY
 
 POST_COLUMNS = ["social_media", "event_time", "timestamp", "user_id"]
 
@@ -131,8 +130,13 @@ def rejected_records(classified: DataFrame,
 
 
 def once_per_record(df: DataFrame) -> DataFrame:
-    """Keep one row per topic record (copies share partition and offset)."""
-    return df.dropDuplicates(RECORD_KEY)
+    """Keep one row per topic record.
+
+    Copies of a record share partition and offset and are identical rows, so
+    a plain ``distinct`` removes them; it plans as a hash aggregate on the
+    narrow columns, where keeping "any" row per key would need a sort.
+    """
+    return df.distinct()
 
 
 def normalize_records(records: DataFrame, apply_offset: bool = False,

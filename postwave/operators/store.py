@@ -19,7 +19,7 @@ BATCH = ["stream_name", "batch_id"]
 
 def distinct_rows(stored: DataFrame) -> DataFrame:
     """Collapse rows stored twice as identical copies."""
-    return stored.dropDuplicates()
+    return stored.distinct()
 
 
 def stamp_delta(delta: DataFrame, written_at=None) -> DataFrame:
@@ -131,7 +131,7 @@ def validate_rollup(stored: DataFrame, bucket_seconds: int = BUCKET_SECONDS) ->
 
 def reconcile(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Stored rollup against a rebuild, key by key; counts compared, distincts reported."""
-    s = distinct_rows(stored).select(
+    s = distinct_rows(stored.select(*KEYS, "count", "unique_count")).select(
         *KEYS, F.col("count").alias("stored_count"), F.col("unique_count").alias("stored_unique")
     )
     r = rebuilt.select(

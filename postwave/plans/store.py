@@ -14,15 +14,27 @@ RANGE_START = "2026-03-10 00:00"
 RANGE_END = "2026-03-10 06:00"
 
 
-def stored_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored rollup with identical copies collapsed."""
-    return store.distinct_rows(read_table(spark, folder, "rollup_snapshot"))
+MEASURES = ["social_media", "timestamp", "count", "unique_count"]
+
+
+def stored_rollup(spark: SparkSession, folder: str, columns=MEASURES) -> DataFrame:
+    """The stored rollup's ``columns`` with identical copies collapsed.
+
+    Copies are identical rows, so de-duplicating after the projection is
+    exact and lets the scan read only the needed columns.
+    """
+    return store.distinct_rows(read_table(spark, folder, "rollup_snapshot").select(*columns))
 
 
 def query_range(spark: SparkSession, folder: str, social_media: str = RANGE_PLATFORM,
                 start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
-    """One platform's stored buckets between two minutes, both ends included."""
-    return query.query_range(stored_rollup(spark, folder), social_media, start, end)
+    """One platform's stored buckets between two minutes, both ends included.
+
+    The platform and time predicates are applied before de-duplication, so
+    they reach the Parquet scan.
+    """
+    raw = read_table(spark, folder, "rollup_snapshot")
+    return store.distinct_rows(query.query_range(raw, social_media, start, end))
 
 
 def export_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer splits than cores.
+
+    Decoding JSON is CPU-bound; a small table stored as one row group would
+    otherwise be decoded by one task.  Large inputs already have many more
+    splits than cores and are left as they are (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic(spark: SparkSession, path: str, topic: str = POST_TOPIC) -> DataFrame:
     """Records of one topic from a landed topic table.
 
@@ -40,7 +53,7 @@ def read_topic(spark: SparkSession, path: str, topic: str = POST_TOPIC) -> DataF
     them after projecting to the narrow columns they keep, which makes that
     shuffle cheap.
     """
-    return (
+    return spread(
         spark.read.schema(POST_MESSAGES_SCHEMA).parquet(path)
         .where(F.col("topic") == topic)
         .select("kafka_partition", "kafka_offset", "arrival_ts", "value")
