@@ -1,9 +1,8 @@
 """Event-time parsing for the four platforms, and bucket flooring.
 
-Each platform states its post time differently.  The feeds' producer turned
-each into ``'YYYY-MM-DD HH:MM:SS'`` text and parsed that with Python's
-``strptime``; the rules below accept exactly what that did, as JVM-side
-expressions.  Offsets are ignored (the wall clock is read as UTC) unless
+Each platform states its post time differently.  Each is rearranged into
+``'YYYY-MM-DD HH:MM:SS'`` text and read with the leniency of Python's
+``strptime`` (one- or two-digit fields), as JVM-side expressions.  Offsets are ignored (the wall clock is read as UTC) unless
 ``apply_offset`` is requested.
 """
 

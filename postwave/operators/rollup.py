@@ -1,8 +1,8 @@
 """Counting posts and distinct authors per platform and bucket.
 
-Distinct authors are always counted in two grouping steps, as the original
-stream did: first one row per (keys, author) with its posts, then one row per
-keys with ``sum(posts)`` and ``count(*)``.  Both steps aggregate partially on
+Distinct authors are always counted in two grouping steps: first one row per
+(keys, author) with its posts, then one row per keys with ``sum(posts)`` and
+``count(*)``.  Both steps aggregate partially on
 the map side, so a very active author or a hot bucket never lands whole in one
 task, and a NULL author is simply one more group (it counts as one author).
 """

@@ -1,7 +1,7 @@
 """Row-at-a-time Python statement of the post rules, used only to check the Spark jobs.
 
-It follows the producer's own logic (``json.loads``, ``str.split``,
-``strptime``) plus the quarantine rules: strict JSON (no NaN, no repeated
+It uses Python's own ``json.loads``, ``str.split`` and ``strptime``, plus
+the quarantine rules: strict JSON (no NaN, no repeated
 keys), the first failing reason, and numeric author ids as text.
 """
 
