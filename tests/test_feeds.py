@@ -38,7 +38,13 @@ def test_chunk_rules(spark):
     assert kept == {i for i, (_, k) in enumerate(CHUNKS) if k}
 
 
-def test_chunk_jobs_match_python(spark, sf):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def feed_dir(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
+def test_chunk_jobs_match_python(spark, feed_dir):
+    sf = feed_dir
     rows = model.read_rows(os.path.join(sf, "feed_chunks.parquet"), ["chunk_id", "feed_id", "received_at", "value"])
     want = {r["chunk_id"]: r["value"] for r in rows if chunk_kept(r["value"])}
     got = {r.chunk_id: r.value for r in jobs.publish_valid_chunks(spark, sf).collect()}
@@ -128,11 +134,12 @@ def python_polls(rows):
 
 
 @pytest.fixture(scope="module")
-def poll_expect(sf):
-    return python_polls(model.read_rows(os.path.join(sf, "poll_lines.parquet"), ["feed_id", "poll_id", "line_no", "line"]))
+def poll_expect(feed_dir):
+    return python_polls(model.read_rows(os.path.join(feed_dir, "poll_lines.parquet"), ["feed_id", "poll_id", "line_no", "line"]))
 
 
-def test_poll_jobs_match_python(spark, sf, poll_expect):
+def test_poll_jobs_match_python(spark, feed_dir, poll_expect):
+    sf = feed_dir
     got = {r.poll_id: (r.feed_id, r.lines, r.body) for r in jobs.assemble_polls(spark, sf).collect()}
     assert got == {k: v[:3] for k, v in poll_expect.items()}
     got = {r.poll_id: (r.status, r.posts) for r in jobs.poll_replay_audit(spark, sf).collect()}
@@ -142,7 +149,8 @@ def test_poll_jobs_match_python(spark, sf, poll_expect):
     assert got == want
 
 
-def test_poll_rollup_matches_python(spark, sf, poll_expect):
+def test_poll_rollup_matches_python(spark, feed_dir, poll_expect):
+    sf = feed_dir
     posts = []
     for k, v in poll_expect.items():
         for e in v[4]:
