@@ -1,10 +1,11 @@
 """Batch jobs over the post topic."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postwave.operators import approx, reports, rollup
 from postwave.operators.normalize import (
-    accepted_posts, classify_posts, normalize_records, reject_records,
+    POST_COLUMNS, accepted_posts, classify_posts, normalize_records, once_per_record, reject_records,
 )
 from postwave.sources.tables import read_topic, table_path
 from postwave.sources.workspace import fresh_dir, write_table, written
@@ -52,10 +53,30 @@ def preview_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rebuild_rollup_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill: quarantine rejects and write the exact five-minute rollup as a new table."""
+    """Backfill: quarantine rejects and write the exact five-minute rollup as a new table.
+
+    The topic is decoded once: one pass writes every distinct record split
+    into accepted posts (narrow columns) and rejected records (with their
+    text); the quarantine and the rollup are then built from that table.
+    """
     out = fresh_dir(spark, "rollup-rebuild")
-    write_table(reject_records(topic(spark, folder)), f"{out}/quarantine")
-    return written(spark, rollup.exact_rollup(posts(spark, folder)), f"{out}/rollup")
+    classified = classify_posts(topic(spark, folder))
+    rejected = F.col("reason").isNotNull()
+    split = classified.select(
+        "kafka_partition", "kafka_offset", "arrival_ts",
+        F.when(rejected, F.col("value")).alias("value"),
+        *POST_COLUMNS, "reason",
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"),
+    )
+    write_table(once_per_record(split), f"{out}/records", partition_by=["status"])
+    records = spark.read.parquet(f"{out}/records")
+    write_table(
+        records.where(F.col("status") == "rejected").select(
+            "kafka_partition", "kafka_offset", "arrival_ts", "value", "reason"),
+        f"{out}/quarantine",
+    )
+    accepted = records.where(F.col("status") == "accepted").select(*POST_COLUMNS)
+    return written(spark, rollup.exact_rollup(accepted), f"{out}/rollup")
 
 
 def rollup_hourly_exact(spark: SparkSession, folder: str) -> DataFrame:
