@@ -16,7 +16,6 @@ from postwave.functions.json import is_one_json_value, json_field
 from postwave.functions.once import computed_once
 from postwave.functions.text import json_strip
 from postwave.functions.time import parse_minute_utc, utc_date, utc_text
-from postwave.operators.rollup import KEYS
 
 _MINUTE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}")
 

@@ -109,3 +109,21 @@ def watermarked_stream_rollup(spark: SparkSession, folder: str) -> DataFrame:
     stream = topic_file_stream(spark, landed, max_files_per_trigger=FILES_PER_BATCH)
     jobs.run_available(jobs.watermarked_rollup(stream, f"{out}/rollup", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/rollup")
+
+
+def compact_live_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the live rollup, then fold arrival windows older than the arrival watermark into a new base.
+
+    The rollup read afterwards equals the one before compaction; the store's
+    author-level window rows for folded batches are no longer read.
+    """
+    from pyspark.sql import functions as F
+
+    store = fresh_dir(spark, "rollup-store")
+    jobs.rollup_store_init(spark, read_table(spark, folder, "rollup_snapshot"), store)
+    jobs.run_available(jobs.ingest_rollup(_topic_stream(spark, folder), store, f"{store}/checkpoint"))
+    latest = spark.read.parquet(f"{store}/windows").agg(F.max("window_start")).first()[0]
+    if latest is not None:
+        horizon = latest - jobs.ARRIVAL_HORIZON
+        jobs.compact_live_store(spark, store, horizon)
+    return jobs.read_rollup(spark, store)

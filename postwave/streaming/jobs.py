@@ -7,21 +7,25 @@ keeps its own commit log.  Checkpoints live under the job's folder; starting
 a job again on the same folder resumes from its checkpoint.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwave.functions.time import floor_to_bucket, utc_date
 from postwave.operators.normalize import REASONS, accepted_posts, classify_posts, rejected_records
 from postwave.operators.rollup import KEYS, arrival_window
-from postwave.operators.store import distinct_rows, merge_rollup, stamp_delta
+from postwave.operators.store import ROLLUP_COLUMNS, distinct_rows, merge_rollup, stamp_delta
 from postwave.sources.tables import POST_TOPIC, RECORD_KEY
 
 # A record and its landing copy carry the same arrival time, so a bound on
 # how far arrival times run out of order is enough to drop copies with
 # bounded state.
 ARRIVAL_DELAY = "1 hour"
+ARRIVAL_HORIZON = datetime.timedelta(hours=1)
 
 RECORD_COLUMNS = ["kafka_partition", "kafka_offset", "arrival_ts"]
+ROLLUP_TYPES = ["string", "timestamp", "bigint", "bigint", "timestamp", "timestamp"]
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
@@ -116,8 +120,25 @@ WINDOW_SCHEMA = "stream_name string, window_start timestamp, social_media string
 
 
 def rollup_store_init(spark: SparkSession, stored: DataFrame, store: str) -> None:
-    """Seed a rollup store with a stored rollup (identical copies once)."""
-    distinct_rows(stored).write.mode("errorifexists").parquet(f"{store}/base")
+    """Seed a rollup store with a stored rollup (identical copies once) as base version 0."""
+    seed = distinct_rows(stored.select(*ROLLUP_COLUMNS)).withColumn(
+        "folded_batch", F.lit(None).cast("bigint"))
+    seed.write.mode("errorifexists").parquet(f"{store}/base/version=0")
+
+
+def _current_base(spark: SparkSession, store: str):
+    """The newest committed base version: its bucket rows and the batch ids it already holds.
+
+    A version holds both in one Parquet write, so a reader never sees buckets
+    without the matching folded-batch list.  Uncommitted writes are invisible.
+    """
+    versions = spark.read.parquet(f"{store}/base")
+    latest = versions.agg(F.max("version")).first()[0]
+    current = versions.where(F.col("version") == latest)
+    buckets = current.where(F.col("folded_batch").isNull()).select(*ROLLUP_COLUMNS)
+    folded = current.where(F.col("folded_batch").isNotNull()).select(
+        F.col("folded_batch").cast("int").alias("batch_id"))
+    return latest, buckets, folded
 
 
 def ingest_sink(store: str, stream_name: str):
@@ -175,11 +196,39 @@ def window_deltas(windows: DataFrame) -> DataFrame:
         F.max("written_at").alias("written_at"))
 
 
-def read_rollup(spark: SparkSession, store: str) -> DataFrame:
-    """The store's current rollup: its base plus every arrival window written so far."""
-    base = spark.read.parquet(f"{store}/base")
+def _open_windows(spark: SparkSession, store: str, folded: DataFrame) -> DataFrame:
     windows = _read_batches(spark, f"{store}/windows", WINDOW_SCHEMA)
-    return merge_rollup(base, window_deltas(windows))
+    return windows.join(folded, "batch_id", "left_anti")
+
+
+def read_rollup(spark: SparkSession, store: str) -> DataFrame:
+    """The store's current rollup: its base plus every arrival window not yet folded into it."""
+    _, base, folded = _current_base(spark, store)
+    return merge_rollup(base, window_deltas(_open_windows(spark, store, folded)))
+
+
+def compact_live_store(spark: SparkSession, store: str, horizon) -> int:
+    """Fold batches whose arrival windows all start before ``horizon`` into a new base version.
+
+    Choose ``horizon`` at or behind the arrival watermark, so no later batch
+    adds to a folded window.  Returns the new version number.  Compacting
+    again with nothing new to fold writes an identical version.
+    """
+    version, base, folded = _current_base(spark, store)
+    windows = _open_windows(spark, store, folded)
+    closed = (
+        windows.groupBy("batch_id").agg(F.max("window_start").alias("_last"))
+        .where(F.col("_last") < F.lit(horizon).cast("timestamp")).select("batch_id")
+    )
+    folding = windows.join(closed, "batch_id", "left_semi")
+    merged = merge_rollup(base, window_deltas(folding)).withColumn(
+        "folded_batch", F.lit(None).cast("bigint"))
+    marks = folded.unionByName(closed).distinct().select(
+        *[F.lit(None).cast(t).alias(c) for c, t in zip(ROLLUP_COLUMNS, ROLLUP_TYPES)],
+        F.col("batch_id").cast("bigint").alias("folded_batch"),
+    )
+    merged.unionByName(marks).write.mode("errorifexists").parquet(f"{store}/base/version={version + 1}")
+    return version + 1
 
 
 # ------------------------------------------------ exact rollup (running totals)
