@@ -17,6 +17,7 @@ from postwave.operators.normalize import REASONS, accepted_posts, classify_posts
 from postwave.operators.rollup import KEYS, arrival_window
 from postwave.operators.store import ROLLUP_COLUMNS, distinct_rows, merge_rollup, stamp_delta
 from postwave.sources.tables import POST_TOPIC, RECORD_KEY
+from postwave.streaming.preview import print_preview
 
 # A record and its landing copy carry the same arrival time, so a bound on
 # how far arrival times run out of order is enough to drop copies with
@@ -141,14 +142,15 @@ def _current_base(spark: SparkSession, store: str):
     return latest, buckets, folded
 
 
-def ingest_sink(store: str, stream_name: str):
+def ingest_sink(store: str, stream_name: str, preview: int = 0):
     """``foreachBatch`` writer of the live rollup.
 
     Skips empty batches and quarantines rejects.  Accepted posts are counted
     per two-second arrival window, platform, bucket and author, and written
     under the batch id.  Keeping the author level makes the result
     independent of how micro-batches cut the arrival windows: a window split
-    over two micro-batches is merged exactly when the store is read.
+    over two micro-batches is merged exactly when the store is read.  With
+    ``preview`` > 0 the first delta rows of each batch are printed.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -164,13 +166,16 @@ def ingest_sink(store: str, stream_name: str):
                 F.lit(stream_name).alias("stream_name"), "window_start", *KEYS, "user_id",
                 "posts", "written_at")
             _overwrite(stamped, f"{store}/windows", batch_id)
+            if preview:
+                print_preview(window_deltas_by_window(stamped), batch_id, preview)
         finally:
             classified.unpersist()
     return write
 
 
 def ingest_rollup(stream: DataFrame, store: str, checkpoint: str, stream_name: str = "rollup-main",
-                  delay: str = ARRIVAL_DELAY, trigger: dict = None, dedupe: bool = True):
+                  delay: str = ARRIVAL_DELAY, trigger: dict = None, dedupe: bool = True,
+                  preview: int = 0):
     """Start the live rollup into ``store``.
 
     ``dedupe`` drops landing copies of topic records; turn it off when the
@@ -178,12 +183,19 @@ def ingest_rollup(stream: DataFrame, store: str, checkpoint: str, stream_name: s
     """
     source = records_once(stream, delay) if dedupe else stream
     writer = (
-        source.writeStream.foreachBatch(ingest_sink(store, stream_name))
+        source.writeStream.foreachBatch(ingest_sink(store, stream_name, preview))
         .option("checkpointLocation", checkpoint)
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def window_deltas_by_window(windows: DataFrame) -> DataFrame:
+    """Per arrival window, platform and bucket: posts and distinct authors."""
+    per_author = windows.groupBy("window_start", *KEYS, "user_id").agg(F.sum("posts").alias("posts"))
+    return per_author.groupBy("window_start", *KEYS).agg(
+        F.sum("posts").alias("count"), F.count(F.lit(1)).alias("unique_count"))
+
+
 def window_deltas(windows: DataFrame) -> DataFrame:
     """Arrival-window deltas from author-level rows of any number of micro-batches."""
     per_author = windows.groupBy("window_start", *KEYS, "user_id").agg(
