@@ -152,10 +152,27 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
-def utc_text(ts: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format an instant as UTC wall-clock text, whatever the session time zone."""
-    ntz = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(ntz, fmt)
+EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def utc_wall_clock(ts: Column) -> Column:
+    """The UTC wall clock of an instant as ``timestamp_ntz``, without going through the session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(EPOCH_NTZ))
+
+
+def utc_micros(wall_clock: Column) -> Column:
+    """Epoch microseconds of a ``timestamp_ntz`` read as UTC, without going through the session zone."""
+    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), wall_clock)
+
+
+def utc_text(ts: Column) -> Column:
+    """An instant as UTC ``'yyyy-MM-dd HH:mm:ss'`` text, whatever the session time zone.
+
+    ``date_format`` would pass the value through the session zone (and move
+    times inside a daylight-saving gap), so the text of the UTC wall clock
+    is used directly, less any fraction of a second.
+    """
+    return F.substring(utc_wall_clock(ts).cast("string"), 1, 19)
 
 
 def parse_minute_utc(text: Column) -> Column:

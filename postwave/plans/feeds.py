@@ -62,7 +62,8 @@ def incremental_replay_suppression(spark: SparkSession, folder: str) -> DataFram
     """The poll bridge run once per UTC day of polls, carrying each feed's last head between runs.
 
     Lines are first staged by the UTC day of their poll's first capture, so
-    each run reads only its own day.  A run sees its polls plus the heads
+    each run reads only its own day; a run's polls are kept in memory (with
+    spill) for its two writes.  A run sees its polls plus the heads
     carried from earlier runs, appends its messages to the output table and
     writes the heads for the next run.  The day list is a handful of dates;
     each run is a distributed job.
@@ -76,12 +77,15 @@ def incremental_replay_suppression(spark: SparkSession, folder: str) -> DataFram
     carried = None
     for i, day in enumerate(days):
         todays = staged.where(F.col("_day") == F.lit(day)).drop("_day")
-        polls = feeds.previous_heads(feeds.assemble_polls(todays), carried)
-        write_table(feeds.explode_polls(feeds.repair_polls(polls)), f"{out}/messages", mode="append")
-        heads = feeds.last_heads(polls.select("feed_id", "poll_id", "head"))
-        if carried is not None:
-            heads = _keep_latest(heads, carried)
-        write_table(heads, f"{out}/heads/run={i}")
+        polls = feeds.previous_heads(feeds.assemble_polls(todays), carried).persist()
+        try:
+            write_table(feeds.explode_polls(feeds.repair_polls(polls)), f"{out}/messages", mode="append")
+            heads = feeds.last_heads(polls.select("feed_id", "poll_id", "head"))
+            if carried is not None:
+                heads = _keep_latest(heads, carried)
+            write_table(heads, f"{out}/heads/run={i}")
+        finally:
+            polls.unpersist()
         carried = spark.read.parquet(f"{out}/heads/run={i}")
     if not days:
         return feeds.explode_polls(feeds.poll_status(lines))
