@@ -124,15 +124,21 @@ def answer_requests(requests: DataFrame, rollup: DataFrame) -> DataFrame:
     """Rows answering each logged request: stored buckets, or one row with the error.
 
     The range join is bucketed by UTC day: each valid request is expanded to
-    the days its range touches and equi-joined on (platform, day), so no
-    request is compared with every bucket of its platform.  A valid request
-    with no buckets gives one row with all but ``request_id`` NULL.
+    the days its range touches, clamped to the first and last day the rollup
+    holds (no bucket lies outside them), and equi-joined on (platform, day),
+    so no request is compared with every bucket of its platform.  A valid
+    request with no buckets gives one row with all but ``request_id`` NULL.
     """
     parsed = parse_requests(requests)
     valid = parsed.where(F.col("error").isNull())
-    days = valid.where(F.col("start_ts") <= F.col("end_ts")).select(
+    first_day, last_day = rollup.agg(
+        F.min(utc_date(F.col("timestamp"))), F.max(utc_date(F.col("timestamp")))
+    ).first()
+    lo = F.greatest(utc_date(F.col("start_ts")), F.lit(first_day))
+    hi = F.least(utc_date(F.col("end_ts")), F.lit(last_day))
+    days = valid.where((F.col("start_ts") <= F.col("end_ts")) & F.lit(first_day is not None)).select(
         "request_id", "platform", "start_ts", "end_ts",
-        F.explode(F.sequence(utc_date(F.col("start_ts")), utc_date(F.col("end_ts")))).alias("_day"),
+        F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias("_day"),
     )
     stored = rollup.select(
         F.col("social_media").alias("platform"), utc_date(F.col("timestamp")).alias("_day"),

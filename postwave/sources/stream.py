@@ -6,6 +6,8 @@ stream.  Either way the stream has ``kafka_partition, kafka_offset,
 arrival_ts, value`` and only records of the post topic.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,9 +19,12 @@ LANDED_SCHEMA = T.StructType(POST_MESSAGES_SCHEMA.fields + [T.StructField("arriv
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(hpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(hpath)
+    except Exception:
+        return os.path.isfile(path)
 
 
 def _as_glob(path: str) -> str:

@@ -39,8 +39,12 @@ def spread(df: DataFrame) -> DataFrame:
     otherwise be decoded by one task.  Large inputs already have many more
     splits than cores and are left as they are (no shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # no RDD view of the plan (e.g. a remote session): leave the scan as it is
+    if splits < cores:
         return df.repartition(cores)
     return df
 

@@ -145,3 +145,17 @@ def test_reconcile_statuses(spark, folder):
             assert r.stored_count == r.rebuilt_count
         else:
             assert r.status == "count_differs" and r.stored_count != r.rebuilt_count
+
+
+def test_wide_request_ranges_expand_only_over_stored_days(spark):
+    stored = spark.createDataFrame(
+        [("twitter", datetime.datetime(2023, 4, 4, 17, 5, tzinfo=UTC), 4, 3),
+         ("twitter", datetime.datetime(2023, 4, 5, 0, 0, tzinfo=UTC), 1, 1)],
+        "social_media string, timestamp timestamp, count long, unique_count long")
+    # Made-up request bodies: the widest valid range, a range after all data, an inverted range.
+    bodies = [(1, '{"start": "0001-01-01 00:00", "end": "9999-12-31 23:59", "social_media": "twitter"}'),
+              (2, '{"start": "2030-01-01 00:00", "end": "2030-01-02 00:00", "social_media": "twitter"}'),
+              (3, '{"start": "2023-04-05 00:00", "end": "2023-04-04 00:00", "social_media": "twitter"}')]
+    requests = spark.createDataFrame(bodies, "request_id long, body string")
+    got = sorted((r.request_id, r["count"]) for r in query.answer_requests(requests, stored).collect())
+    assert got == [(1, 1), (1, 4), (2, None), (3, None)]
