@@ -113,20 +113,28 @@ def delta_batch_audit(deltas: DataFrame) -> DataFrame:
 
 
 def validate_rollup(stored: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Every (key, rule) some stored row breaks, with the number of rows breaking it."""
-    copies = Window.partitionBy(*KEYS)
-    checked = stored.withColumn("_copies", F.count(F.lit(1)).over(copies))
-    secs = F.unix_micros("timestamp")
-    rules = F.array(
-        F.when(F.col("_copies") > 1, F.lit("duplicate_key")),
-        F.when(~F.coalesce(F.col("social_media").isin(*PLATFORMS), F.lit(False)), F.lit("unknown_platform")),
-        F.when(F.pmod(secs, F.lit(bucket_seconds * 1_000_000)) != 0, F.lit("unaligned_bucket")),
-        F.when((F.col("count") < 1) | (F.col("unique_count") < 1)
-               | (F.col("unique_count") > F.col("count")), F.lit("bad_counts")),
-        F.when(F.col("updated_at") < F.col("created_at"), F.lit("bad_stamps")),
-    )
-    broken = checked.select(*KEYS, F.explode(F.array_compact(rules)).alias("rule"))
-    return broken.groupBy(*KEYS, "rule").agg(F.count(F.lit(1)).alias("rows"))
+    """Every (key, rule) some stored row breaks, with the number of rows breaking it.
+
+    One aggregation per key counts its rows and, per rule, the rows breaking
+    it; it aggregates partially before the shuffle, so even a key stored
+    millions of times is never gathered in one place.
+    """
+    row_rules = {
+        "unknown_platform": ~F.coalesce(F.col("social_media").isin(*PLATFORMS), F.lit(False)),
+        "unaligned_bucket": F.pmod(F.unix_micros("timestamp"), F.lit(bucket_seconds * 1_000_000)) != 0,
+        "bad_counts": (F.col("count") < 1) | (F.col("unique_count") < 1)
+        | (F.col("unique_count") > F.col("count")),
+        "bad_stamps": F.col("updated_at") < F.col("created_at"),
+    }
+    per_key = stored.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("duplicate_key"),
+        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(rule) for rule, cond in row_rules.items()],
+    ).withColumn("duplicate_key", F.when(F.col("duplicate_key") > 1, F.col("duplicate_key")).otherwise(0))
+    rules = ["duplicate_key", *row_rules]
+    broken = per_key.select(*KEYS, F.explode(F.array(*[
+        F.struct(F.lit(r).alias("rule"), F.col(r).alias("rows")) for r in rules
+    ])).alias("_b"))
+    return broken.select(*KEYS, "_b.rule", "_b.rows").where(F.col("rows") > 0)
 
 
 def reconcile(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
