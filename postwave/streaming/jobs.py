@@ -84,21 +84,26 @@ def land_topic(stream: DataFrame, out: str, checkpoint: str, delay: str = ARRIVA
 # --------------------------------------------------- normalised posts stream
 
 def normalized_posts_sink(out: str):
-    """``foreachBatch`` writer of the posts table and the quarantine."""
+    """``foreachBatch`` writer of the posts table and the quarantine, copies removed within the batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_posts(batch).persist()
         try:
-            _overwrite(accepted_posts(classified), f"{out}/posts", batch_id)
-            _overwrite(rejected_records(classified), f"{out}/quarantine", batch_id)
+            _overwrite(accepted_posts(classified).distinct(), f"{out}/posts", batch_id)
+            _overwrite(rejected_records(classified).distinct(), f"{out}/quarantine", batch_id)
         finally:
             classified.unpersist()
     return write
 
 
-def stream_normalized(stream: DataFrame, out: str, checkpoint: str, delay: str = ARRIVAL_DELAY):
-    """Topic -> normalised posts table plus quarantine; no record is dropped for its age."""
+def stream_normalized(stream: DataFrame, out: str, checkpoint: str):
+    """Topic -> normalised posts table plus quarantine.
+
+    Nothing is dropped for its age or its arrival order: the stream keeps no
+    state, and copies of a record landing in different batches (identical
+    rows) are removed when the tables are read.
+    """
     return (
-        records_once(stream, delay).writeStream.foreachBatch(normalized_posts_sink(out))
+        stream.writeStream.foreachBatch(normalized_posts_sink(out))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
@@ -106,12 +111,12 @@ def stream_normalized(stream: DataFrame, out: str, checkpoint: str, delay: str =
 def read_normalized(spark: SparkSession, out: str) -> DataFrame:
     cols = "kafka_partition int, kafka_offset bigint, arrival_ts timestamp, social_media string, " \
            "event_time timestamp, timestamp timestamp, user_id string"
-    return _read_batches(spark, f"{out}/posts", cols).drop("batch_id")
+    return _read_batches(spark, f"{out}/posts", cols).drop("batch_id").distinct()
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     cols = "kafka_partition int, kafka_offset bigint, arrival_ts timestamp, value string, reason string"
-    return _read_batches(spark, f"{out}/quarantine", cols).drop("batch_id")
+    return _read_batches(spark, f"{out}/quarantine", cols).drop("batch_id").distinct()
 
 
 # ------------------------------------------------- additive rollup (live job)
