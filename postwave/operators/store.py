@@ -32,10 +32,13 @@ def merge_rollup(stored: DataFrame, deltas: DataFrame) -> DataFrame:
     """Add delta measures into the stored rollup by key.
 
     ``stored`` has the rollup columns; ``deltas`` has the key, ``count``,
-    ``unique_count`` and ``written_at``.  New keys take their first write as
-    ``created_at``; ``updated_at`` is the latest of the stored stamp and the
-    writes that touched the key.  A union and one aggregation: no join.
+    ``unique_count`` and ``written_at`` (and optionally ``first_written_at``
+    when a delta row already sums several writes).  New keys take their
+    first write as ``created_at``; ``updated_at`` is the latest of the stored
+    stamp and the writes that touched the key.  A union and one aggregation:
+    no join.
     """
+    first = F.col("first_written_at") if "first_written_at" in deltas.columns else F.col("written_at")
     base = stored.select(
         *KEYS, "count", "unique_count", "created_at", "updated_at",
         F.lit(True).alias("_stored"),
@@ -45,7 +48,8 @@ def merge_rollup(stored: DataFrame, deltas: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("created_at"),
         F.col("written_at").alias("updated_at"),
         F.lit(False).alias("_stored"),
-    ).withColumn("_first_write", F.col("updated_at"))
+        first.alias("_first_write"),
+    )
     base = base.withColumn("_first_write", F.lit(None).cast("timestamp"))
     merged = base.unionByName(adds).groupBy(*KEYS).agg(
         F.sum("count").alias("count"),

@@ -204,13 +204,14 @@ def window_deltas_by_window(windows: DataFrame) -> DataFrame:
 def window_deltas(windows: DataFrame) -> DataFrame:
     """Arrival-window deltas from author-level rows of any number of micro-batches."""
     per_author = windows.groupBy("window_start", *KEYS, "user_id").agg(
-        F.sum("posts").alias("posts"), F.min("written_at").alias("written_at"))
+        F.sum("posts").alias("posts"), F.min("written_at").alias("_first"),
+        F.max("written_at").alias("_last"))
     per_window = per_author.groupBy("window_start", *KEYS).agg(
         F.sum("posts").alias("count"), F.count(F.lit(1)).alias("unique_count"),
-        F.min("written_at").alias("written_at"))
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     return per_window.groupBy(*KEYS).agg(
         F.sum("count").alias("count"), F.sum("unique_count").alias("unique_count"),
-        F.max("written_at").alias("written_at"))
+        F.min("_first").alias("first_written_at"), F.max("_last").alias("written_at"))
 
 
 def _open_windows(spark: SparkSession, store: str, folded: DataFrame) -> DataFrame:
