@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postwave.operators import approx, reports, rollup
 from postwave.operators.normalize import (
     POST_COLUMNS, accepted_posts, classify_posts, normalize_records, once_per_record, reject_records,
+    rejected_records,
 )
 from postwave.sources.tables import read_topic, table_path
 from postwave.sources.workspace import fresh_dir, write_table, written
@@ -118,7 +119,9 @@ def late_posts_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejects_by_reason_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined records per arrival day and reason."""
-    return reports.rejects_by_reason_daily(reject_records(topic(spark, folder)))
+    classified = classify_posts(topic(spark, folder))
+    keep = ("kafka_partition", "kafka_offset", "arrival_ts")
+    return reports.rejects_by_reason_daily(once_per_record(rejected_records(classified, keep=keep)))
 
 
 def top_authors_daily(spark: SparkSession, folder: str) -> DataFrame:
