@@ -38,6 +38,23 @@ def assemble_polls(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.assemble_polls(_lines(spark, folder)).select("feed_id", "poll_id", "lines", "body")
 
 
+# One row per poll: its non-empty lines in line order, counted, and joined with
+# no separator after stripping each of Unicode white space.
+POLL_BODIES_SQL = r"""
+WITH l AS (SELECT DISTINCT feed_id, poll_id, line_no, line FROM poll_lines)
+SELECT feed_id, poll_id,
+       count(*) FILTER (WHERE line <> '') AS lines,
+       coalesce(string_agg(
+         regexp_replace(line,
+           '^[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+'
+           || '|[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$',
+           '', 'g'),
+         '' ORDER BY line_no) FILTER (WHERE line <> ''), '') AS body
+FROM l
+GROUP BY feed_id, poll_id
+"""
+
+
 def poll_replay_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each poll's status (kept, replay, unrepairable) and the posts it yields."""
     return feeds.poll_status(_lines(spark, folder)).select("feed_id", "poll_id", "status", "posts")

@@ -112,6 +112,32 @@ def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.redelivery_report(topic(spark, folder))
 
 
+# Per UTC arrival day: rows, distinct records, landing copies and resends, where
+# a resend repeats the text of a record that arrived earlier (time, partition, offset).
+REDELIVERY_SQL = """
+WITH t AS (SELECT * FROM post_messages WHERE topic = 'social-posts'),
+recs AS (
+  SELECT kafka_partition, kafka_offset, min(arrival_ts) AS arrival_ts, min(value) AS value
+  FROM t GROUP BY kafka_partition, kafka_offset
+),
+ranked AS (
+  SELECT arrival_ts,
+         CASE WHEN value IS NOT NULL
+                   AND row_number() OVER (PARTITION BY value
+                                          ORDER BY arrival_ts, kafka_partition, kafka_offset) > 1
+              THEN 1 ELSE 0 END AS resend
+  FROM recs
+),
+by_rows AS (SELECT CAST(arrival_ts AS DATE) AS day, count(*) AS "rows" FROM t GROUP BY 1),
+by_records AS (
+  SELECT CAST(arrival_ts AS DATE) AS day, count(*) AS records, sum(resend) AS resent
+  FROM ranked GROUP BY 1
+)
+SELECT day, "rows", records, "rows" - records AS copies, CAST(resent AS BIGINT) AS resent
+FROM by_rows JOIN by_records USING (day)
+"""
+
+
 def late_posts_report(spark: SparkSession, folder: str) -> DataFrame:
     """Posts and largest lateness per platform and lateness band."""
     return reports.lateness_report(posts(spark, folder))

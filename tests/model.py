@@ -7,6 +7,7 @@ keys), the first failing reason, and numeric author ids as text.
 
 import datetime
 import json
+import os
 
 PLATFORMS = ("twitter", "facebook", "youtube", "instagram")
 MONTHS = {m: i + 1 for i, m in enumerate(
@@ -186,3 +187,16 @@ def exact_rollup(posts, key):
         authors.add(p["user_id"])
         groups[k] = (c + 1, authors)
     return {k: (c, len(a)) for k, (c, a) in groups.items()}
+
+
+def sql_rows(folder, sql, tables):
+    """Rows of a DuckDB statement over the named Parquet tables, times read as UTC."""
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
+    rel = con.sql(sql)
+    return rel.columns, sorted((tuple(utc(v) if isinstance(v, datetime.datetime) else v for v in r)
+                                for r in rel.fetchall()), key=repr)

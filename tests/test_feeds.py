@@ -168,3 +168,11 @@ def test_incremental_runs_equal_one_run(spark, data_dir):
     one = {(r.poll_id, r.position): r.value for r in jobs.publish_polled_posts(spark, folder).collect()}
     runs = {(r.poll_id, r.position): r.value for r in jobs.incremental_replay_suppression(spark, folder).collect()}
     assert runs == one
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_poll_bodies_match_sql(spark, data_dir, name):
+    folder = os.path.join(data_dir, name)
+    cols, want = model.sql_rows(folder, jobs.POLL_BODIES_SQL, ["poll_lines"])
+    got = sorted((tuple(r[c] for c in cols) for r in jobs.assemble_polls(spark, folder).collect()), key=repr)
+    assert got == want

@@ -172,6 +172,12 @@ def test_redelivery_report(spark, folder):
     assert got == want
 
 
+def test_redelivery_report_matches_sql(spark, folder):
+    cols, want = model.sql_rows(folder, jobs.REDELIVERY_SQL, ["post_messages"])
+    got = sorted(rows(jobs.redelivery_report(spark, folder), cols), key=repr)
+    assert got == want
+
+
 def test_lateness_report_and_rejects_daily(spark, folder, expected):
     records, posts = expected
     bands = collections.defaultdict(list)
