@@ -141,3 +141,26 @@ def explode_polls(repaired: DataFrame) -> DataFrame:
 def last_heads(polls_with_heads: DataFrame) -> DataFrame:
     """Each feed's latest head (by poll_id), to carry into the next incremental run."""
     return polls_with_heads.groupBy("feed_id").agg(F.max_by("head", "poll_id").alias("head"))
+
+
+def incremental_poll_run(assembled: DataFrame, carried: DataFrame = None) -> DataFrame:
+    """One incremental run of the poll bridge: its posts and the heads to carry, as one table.
+
+    Rows with ``kind = 'post'`` are the run's messages; rows with ``kind =
+    'head'`` give each feed's latest head after the run, feeds without polls
+    in it keeping their ``carried`` head.  Writing both in one table commits
+    them together, so a failed run leaves nothing behind and a rerun replaces
+    both.  ``assembled`` is the run's polls from ``assemble_polls``.
+    """
+    posts = explode_polls(repair_polls(previous_heads(assembled, carried)))
+    heads = last_heads(assembled.select("feed_id", "poll_id", "head"))
+    if carried is not None:
+        kept = carried.join(heads.select("feed_id"), "feed_id", "left_anti")
+        heads = heads.unionByName(kept.select("feed_id", "head"))
+    none = {"poll_id": "bigint", "position": "bigint", "value": "string", "head": "array<string>"}
+    posts = posts.select(F.lit("post").alias("kind"), "feed_id", "poll_id", "position", "value",
+                         F.lit(None).cast(none["head"]).alias("head"))
+    heads = heads.select(F.lit("head").alias("kind"), "feed_id",
+                         *(F.lit(None).cast(none[c]).alias(c) for c in ("poll_id", "position", "value")),
+                         "head")
+    return posts.unionByName(heads)

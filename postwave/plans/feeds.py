@@ -79,11 +79,11 @@ def incremental_replay_suppression(spark: SparkSession, folder: str) -> DataFram
     """The poll bridge run once per UTC day of polls, carrying each feed's last head between runs.
 
     Lines are first staged by the UTC day of their poll's first capture, so
-    each run reads only its own day; a run's polls are kept in memory (with
-    spill) for its two writes.  A run sees its polls plus the heads
-    carried from earlier runs, appends its messages to the output table and
-    writes the heads for the next run.  The day list is a handful of dates;
-    each run is a distributed job.
+    each run reads only its own day.  A run sees its polls plus the heads
+    written by the run before, and writes its posts and the heads for the
+    next run in one committed write of its own folder.  The output is the
+    posts of every run.  The day list is a handful of dates; each run is a
+    distributed job.
     """
     out = fresh_dir(spark, "poll-incremental")
     lines = _lines(spark, folder)
@@ -91,25 +91,13 @@ def incremental_replay_suppression(spark: SparkSession, folder: str) -> DataFram
     write_table(lines.join(poll_day, "poll_id"), f"{out}/by_day", partition_by=["_day"])
     staged = spark.read.parquet(f"{out}/by_day")
     days = sorted(r["_day"] for r in staged.select("_day").distinct().collect())
+    if not days:
+        return feeds.explode_polls(feeds.poll_status(lines))
     carried = None
     for i, day in enumerate(days):
         todays = staged.where(F.col("_day") == F.lit(day)).drop("_day")
-        polls = feeds.previous_heads(feeds.assemble_polls(todays), carried).persist()
-        try:
-            write_table(feeds.explode_polls(feeds.repair_polls(polls)), f"{out}/messages", mode="append")
-            heads = feeds.last_heads(polls.select("feed_id", "poll_id", "head"))
-            if carried is not None:
-                heads = _keep_latest(heads, carried)
-            write_table(heads, f"{out}/heads/run={i}")
-        finally:
-            polls.unpersist()
-        carried = spark.read.parquet(f"{out}/heads/run={i}")
-    if not days:
-        return feeds.explode_polls(feeds.poll_status(lines))
-    return spark.read.parquet(f"{out}/messages")
-
-
-def _keep_latest(new_heads: DataFrame, carried: DataFrame) -> DataFrame:
-    """Feeds without polls in this run keep their carried head."""
-    missing = carried.join(new_heads.select("feed_id"), "feed_id", "left_anti")
-    return new_heads.unionByName(missing.select("feed_id", "head"))
+        run = f"{out}/runs/run={i}"
+        write_table(feeds.incremental_poll_run(feeds.assemble_polls(todays), carried), run, partition_by=["kind"])
+        carried = spark.read.parquet(f"{run}/kind=head").select("feed_id", "head")
+    runs = spark.read.parquet(f"{out}/runs").where(F.col("kind") == "post")
+    return runs.select("feed_id", "poll_id", "position", "value")

@@ -176,3 +176,22 @@ def test_poll_bodies_match_sql(spark, data_dir, name):
     cols, want = model.sql_rows(folder, jobs.POLL_BODIES_SQL, ["poll_lines"])
     got = sorted((tuple(r[c] for c in cols) for r in jobs.assemble_polls(spark, folder).collect()), key=repr)
     assert got == want
+
+
+# A made-up poll of feed "a": a pretty-printed array cut off inside its second post.
+POLL = ["[", "  {", '    "id": 1,', '    "text": "x",', '    "user": "u"', "  },", "  {", '    "id": 2']
+
+
+def test_incremental_run_uses_and_carries_heads(spark):
+    lines = spark.createDataFrame(
+        [("a", 7, i, line) for i, line in enumerate(POLL)],
+        "feed_id string, poll_id long, line_no long, line string",
+    )
+    assembled = feeds.assemble_polls(lines)
+    schema = "feed_id string, head array<string>"
+    fresh = feeds.incremental_poll_run(assembled, spark.createDataFrame([("b", ["x"] * 5)], schema)).collect()
+    assert sorted(r.position for r in fresh if r.kind == "post") == [0, 1]
+    heads = {r.feed_id: list(r.head) for r in fresh if r.kind == "head"}
+    assert heads == {"a": POLL[:5], "b": ["x"] * 5}
+    replayed = feeds.incremental_poll_run(assembled, spark.createDataFrame([("a", POLL[:5])], schema)).collect()
+    assert [r.kind for r in replayed] == ["head"]
