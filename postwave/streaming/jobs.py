@@ -16,7 +16,7 @@ from postwave.functions.time import floor_to_bucket, utc_date
 from postwave.operators.normalize import REASONS, accepted_posts, classify_posts, rejected_records
 from postwave.operators.rollup import KEYS, arrival_window
 from postwave.operators.store import ROLLUP_COLUMNS, distinct_rows, merge_rollup, stamp_delta
-from postwave.sources.tables import POST_TOPIC, RECORD_KEY
+from postwave.sources.tables import POST_TOPIC, RECORD_KEY, spread
 from postwave.streaming.preview import print_preview
 
 # A record and its landing copy carry the same arrival time, so a bound on
@@ -86,7 +86,7 @@ def land_topic(stream: DataFrame, out: str, checkpoint: str, delay: str = ARRIVA
 def normalized_posts_sink(out: str):
     """``foreachBatch`` writer of the posts table and the quarantine, copies removed within the batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_posts(batch).persist()
+        classified = classify_posts(spread(batch)).persist()
         try:
             _overwrite(accepted_posts(classified).distinct(), f"{out}/posts", batch_id)
             _overwrite(rejected_records(classified).distinct(), f"{out}/quarantine", batch_id)
@@ -160,7 +160,7 @@ def ingest_sink(store: str, stream_name: str, preview: int = 0):
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        classified = classify_posts(batch).persist()
+        classified = classify_posts(spread(batch)).persist()
         try:
             _overwrite(rejected_records(classified), f"{store}/quarantine", batch_id)
             posts = accepted_posts(classified).withColumn(
@@ -267,7 +267,7 @@ def exact_sink(store: str):
         if batch.isEmpty():
             return
         spark = batch.sparkSession
-        classified = classify_posts(batch).persist()
+        classified = classify_posts(spread(batch)).persist()
         try:
             _overwrite(rejected_records(classified), f"{store}/quarantine", batch_id)
             authors = exact_rollup_input(accepted_posts(classified))
@@ -321,7 +321,7 @@ def read_exact(spark: SparkSession, store: str) -> DataFrame:
 def rejects_monitor_sink(out: str):
     """``foreachBatch`` writer of per-hour record and reject counts for the batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_posts(batch)
+        classified = classify_posts(spread(batch))
         hourly = classified.withColumn("hour_start", floor_to_bucket(F.col("arrival_ts"), 3600))
         counts = hourly.groupBy("hour_start").agg(
             F.count(F.lit(1)).alias("records"),
