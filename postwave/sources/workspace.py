@@ -37,4 +37,4 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "errori
 def written(spark: SparkSession, df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Write ``df`` to ``path`` and return the table read back from there."""
     write_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
