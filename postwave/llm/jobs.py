@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postwave.llm import byte_bpe, language, mixing, personal_data, simhash
+from postwave.llm import (
+    ball_tree, byte_bpe, language, mixing, personal_data, posting_lists, repeats, simhash, warc,
+)
 from postwave.sources.tables import read_table
 
 
@@ -29,3 +31,23 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return simhash.group_report(read_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and report each one's record as read back."""
+    return warc.archive_report(read_table(spark, folder, "pages"))
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact top five inner products of every fiftieth vector."""
+    return ball_tree.whole_number_neighbours(read_table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate five nearest vectors by cosine of every fiftieth vector."""
+    return posting_lists.nearest_neighbours(read_table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without passages that stand earlier in the corpus."""
+    return repeats.removal_report(read_table(spark, folder, "documents"))
