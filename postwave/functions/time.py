@@ -1,30 +1,21 @@
 """Event-time parsing for the four platforms, and bucket flooring.
 
-Each platform states its post time differently.  Each is rearranged into
-``'YYYY-MM-DD HH:MM:SS'`` text and read with the leniency of Python's
-``strptime`` (one- or two-digit fields), as JVM-side expressions.  Offsets are ignored (the wall clock is read as UTC) unless
-``apply_offset`` is requested.
+Each platform states its post time in one fixed form.  A time that has exactly
+that form and names a real instant is read as UTC wall clock; anything else is
+NULL.  Stated offsets are ignored unless the caller subtracts them.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postwave.functions.text import PY_WS, py_split, py_strip
+from postwave.functions.text import PY_WS, py_strip
 
-# English month abbreviations and their numbers, as used by Twitter dates.
-MONTHS = {
-    "Jan": 1, "Feb": 2, "Mar": 3, "Apr": 4, "May": 5, "Jun": 6,
-    "Jul": 7, "Aug": 8, "Sep": 9, "Oct": 10, "Nov": 11, "Dec": 12,
-}
+_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_FIELD = f"[^{PY_WS[1:]}+"
 
-# What Python's strptime accepts for "%Y-%m-%d %H:%M:%S": a four-digit year,
-# one- or two-digit month, day, hour, minute and second, white space between
-# date and time, and nothing after the seconds.
-_PY_DATETIME = (
-    r"^([0-9]{4})-(1[0-2]|0[1-9]|[1-9])-(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])"
-    + PY_WS
-    + r"+(2[0-3]|[01][0-9]|[0-9]):([0-5][0-9]|[0-9]):(6[01]|[0-5][0-9]|[0-9])\z"
-)
+# Weekday, month, day, clock, offset and year; later fields do not matter.
+_SPACED_TIME = (f"(?s)^{PY_WS}*{_FIELD}{PY_WS}+([A-Z][a-z]{{2}}){PY_WS}+([0-9]{{1,2}}){PY_WS}+({_CLOCK})"
+                f"{PY_WS}+({_FIELD}){PY_WS}+([0-9]{{4}})(?:{PY_WS}.*)?\\z")
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC.
 MIN_EPOCH_SECOND = -62135596800
@@ -33,29 +24,6 @@ MAX_EPOCH_SECOND = 253402300799
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
-def parse_wall_clock(text: Column) -> Column:
-    """Parse ``'YYYY-MM-DD HH:MM:SS'`` (strptime-lenient) as a UTC timestamp.
-
-    The shape is checked with one regular expression; the calendar (month
-    lengths, leap days, second 59 as the last) by Spark's datetime parser.
-    Impossible dates, second 60/61 and year 0 give NULL.
-    """
-    tidy = F.regexp_replace(
-        F.regexp_replace(text, r"^([0-9]{4}-[0-9]{1,2}-) ", "$1"), f"{PY_WS}+", " "
-    )
-    return F.when(
-        text.rlike(_PY_DATETIME),
-        F.try_to_timestamp(F.concat(tidy, F.lit(" +0000")), F.lit("yyyy-M-d H:m:s Z")),
-    )
-
-
-def _month_number(name: Column) -> Column:
-    month_map = F.create_map(
-        *[x for k, v in MONTHS.items() for x in (F.lit(k), F.lit(f"{v:02d}"))]
-    )
-    return F.try_element_at(month_map, name)
-
-
 def _offset_seconds(text: Column) -> Column:
     """``'+hhmm'`` / ``'-hhmm'`` as signed seconds; NULL for anything else."""
     m = r"^([+-])([01][0-9]|2[0-3])([0-5][0-9])\z"
@@ -67,49 +35,32 @@ def _offset_seconds(text: Column) -> Column:
     return F.when(text.rlike(m), sign * secs)
 
 
-def _shift(ts: Column, seconds: Column) -> Column:
-    return F.timestamp_seconds(F.unix_seconds(ts) - seconds)
-
-
-def twitter_clock(raw: Column) -> Column:
-    """``'Tue Apr 04 17:08:57 +0000 2023'`` -> ``'2023-04-04 17:08:57'`` (fields 6, 2, 3, 4).
-
-    NULL when there are fewer than six fields or the month is unknown.
-    """
-    d = py_split(raw)
-    month = _month_number(F.try_element_at(d, F.lit(2)))
-    text = F.concat(
-        F.try_element_at(d, F.lit(6)), F.lit("-"), month, F.lit("-"),
-        F.try_element_at(d, F.lit(3)), F.lit(" "), F.try_element_at(d, F.lit(4)),
-    )
-    return F.when(F.size(d) >= 6, text)
+def spaced_time(raw: Column) -> Column:
+    """``'Sun Mar 01 06:30:00 +0000 2026'`` as a timestamp."""
+    tidy = F.regexp_replace(raw, _SPACED_TIME, "$5 $1 $2 $3 +0000")
+    return F.when(raw.rlike(_SPACED_TIME), F.try_to_timestamp(tidy, F.lit("yyyy MMM d HH:mm:ss Z")))
 
 
-def twitter_offset(raw: Column) -> Column:
-    """The fifth white-space field (``'+0700'``) as signed seconds."""
-    return _offset_seconds(F.try_element_at(py_split(raw), F.lit(5)))
+def spaced_offset(raw: Column) -> Column:
+    """The offset field of such a time as signed seconds."""
+    return _offset_seconds(F.regexp_extract(raw, _SPACED_TIME, 4))
 
 
-def iso_clock(raw: Column, cut: int) -> Column:
-    """Date before the first ``T``, a space, and the text up to the next ``T`` less ``cut`` characters.
-
-    Facebook (``'2023-04-04T17:09:02+0000'``) cuts five, YouTube
-    (``'2023-04-04T17:09:21Z'``) cuts one.
-    """
-    d = F.split(raw, "T")
-    tail = F.try_element_at(d, F.lit(2))
-    clock = F.left(tail, F.length(tail) - cut)
-    return F.when(F.size(d) >= 2, F.concat(F.try_element_at(d, F.lit(1)), F.lit(" "), clock))
+def iso_time(raw: Column, suffix: int) -> Column:
+    """``'2026-03-01T06:30:00'`` followed by exactly ``suffix`` characters, which are ignored."""
+    form = f"(?s)^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T{_CLOCK}.{{{suffix}}}\\z"
+    wall_clock = F.concat(F.left(raw, F.lit(19)), F.lit(" +0000"))
+    return F.when(raw.rlike(form), F.try_to_timestamp(wall_clock, F.lit("yyyy-MM-dd'T'HH:mm:ss Z")))
 
 
-def facebook_offset(raw: Column) -> Column:
-    """The last five characters after ``T`` (``'+0700'``) as signed seconds."""
-    return _offset_seconds(F.right(F.try_element_at(F.split(raw, "T"), F.lit(2)), F.lit(5)))
+def iso_offset(raw: Column) -> Column:
+    """An offset at the end of such a time (``'+0700'``) as signed seconds."""
+    return _offset_seconds(F.right(raw, F.lit(5)))
 
 
 def shift_to_utc(ts: Column, offset_seconds: Column) -> Column:
     """Wall clock at a stated offset -> UTC instant."""
-    return _shift(ts, offset_seconds)
+    return F.timestamp_seconds(F.unix_seconds(ts) - offset_seconds)
 
 
 def instagram_seconds(field: Column) -> Column:

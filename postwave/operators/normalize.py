@@ -16,8 +16,7 @@ from postwave.functions.json import json_field, json_text
 from postwave.functions.once import computed_once
 from postwave.functions.text import json_strip
 from postwave.functions.time import (
-    facebook_offset, floor_to_bucket, instagram_seconds, iso_clock, parse_wall_clock,
-    shift_to_utc, twitter_clock, twitter_offset,
+    floor_to_bucket, instagram_seconds, iso_offset, iso_time, shift_to_utc, spaced_offset, spaced_time,
 )
 
 POST_COLUMNS = ["social_media", "event_time", "timestamp", "user_id"]
@@ -64,15 +63,15 @@ def _stage_clock(df: DataFrame, apply_offset: bool) -> DataFrame:
     tag, t = F.col("_tag"), F.col("_time")
     text_time = F.try_variant_get(t, "$", "string")
     clock = _by_platform(tag, {
-        "twitter": twitter_clock(text_time),
-        "facebook": iso_clock(text_time, 5),
-        "youtube": iso_clock(text_time, 1),
+        "twitter": spaced_time(text_time),
+        "facebook": iso_time(text_time, 5),
+        "youtube": iso_time(text_time, 1),
     })
     cols = {"_clock": clock, "_epoch": F.when(tag == "instagram", instagram_seconds(t))}
     if apply_offset:
         cols["_offset"] = _by_platform(tag, {
-            "twitter": twitter_offset(text_time),
-            "facebook": facebook_offset(text_time),
+            "twitter": spaced_offset(text_time),
+            "facebook": iso_offset(text_time),
             "youtube": F.lit(0),
             "instagram": F.lit(0),
         })
@@ -82,7 +81,7 @@ def _stage_clock(df: DataFrame, apply_offset: bool) -> DataFrame:
 def _stage_post(df: DataFrame, apply_offset: bool, bucket_seconds: int) -> DataFrame:
     tag, a = F.col("_tag"), F.col("_author")
     event_time = F.when(tag == "instagram", F.timestamp_seconds(F.col("_epoch"))) \
-        .otherwise(parse_wall_clock(F.col("_clock")))
+        .otherwise(F.col("_clock"))
     if apply_offset:
         event_time = shift_to_utc(event_time, F.col("_offset"))
     user_id = F.when((tag == "youtube") & a.isNull(), F.lit("unknown")) \

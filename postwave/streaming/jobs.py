@@ -19,10 +19,10 @@ from postwave.operators.store import ROLLUP_COLUMNS, distinct_rows, merge_rollup
 from postwave.sources.tables import POST_TOPIC, RECORD_KEY, spread
 from postwave.streaming.preview import print_preview
 
-# A record and its landing copy carry the same arrival time, so a bound on
-# how far arrival times run out of order is enough to drop copies with
-# bounded state.
-ARRIVAL_DELAY = "1 hour"
+# Without a trigger of its own, a job takes what the source holds and stops.
+AVAILABLE_NOW = {"availableNow": True}
+
+# Windows older than this, counted from the newest arrival, may be compacted.
 ARRIVAL_HORIZON = datetime.timedelta(hours=1)
 
 RECORD_COLUMNS = ["kafka_partition", "kafka_offset", "arrival_ts"]
@@ -47,9 +47,14 @@ def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
         raise
 
 
-def records_once(stream: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Drop landing copies (same partition and offset) with state bounded by ``delay``."""
-    return stream.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+def records_once(stream: DataFrame) -> DataFrame:
+    """Drop landing copies (same partition and offset), however late or out of order they arrive.
+
+    There is no watermark, as it would also drop records that are only late (a
+    lagging partition, a backfill).  The state therefore holds one small key per
+    record; a long-running job should keep it in the RocksDB state store.
+    """
+    return stream.dropDuplicates(RECORD_KEY)
 
 
 def run_available(query) -> None:
@@ -61,14 +66,14 @@ def run_available(query) -> None:
 
 # ------------------------------------------------------------------ landing
 
-def land_topic(stream: DataFrame, out: str, checkpoint: str, delay: str = ARRIVAL_DELAY,
+def land_topic(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                topic: str = POST_TOPIC):
     """Land the topic as a raw table partitioned by arrival date, each record once.
 
     Values are kept byte for byte, nulls included; nothing is parsed.  The
     landed table keeps the topic column, so it can be read like the topic.
     """
-    landed = records_once(stream, delay).select(
+    landed = records_once(stream).select(
         F.lit(topic).alias("topic"), *RECORD_COLUMNS, "value",
         utc_date(F.col("arrival_ts")).alias("arrival_date"),
     )
@@ -76,7 +81,7 @@ def land_topic(stream: DataFrame, out: str, checkpoint: str, delay: str = ARRIVA
         landed.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("arrival_date")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start(out)
     )
 
@@ -95,7 +100,7 @@ def normalized_posts_sink(out: str):
     return write
 
 
-def stream_normalized(stream: DataFrame, out: str, checkpoint: str):
+def stream_normalized(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Topic -> normalised posts table plus quarantine.
 
     Nothing is dropped for its age or its arrival order: the stream keeps no
@@ -104,7 +109,7 @@ def stream_normalized(stream: DataFrame, out: str, checkpoint: str):
     """
     return (
         stream.writeStream.foreachBatch(normalized_posts_sink(out))
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
     )
 
 
@@ -179,19 +184,19 @@ def ingest_sink(store: str, stream_name: str, preview: int = 0):
 
 
 def ingest_rollup(stream: DataFrame, store: str, checkpoint: str, stream_name: str = "rollup-main",
-                  delay: str = ARRIVAL_DELAY, trigger: dict = None, dedupe: bool = True,
+                  trigger: dict | None = None, dedupe: bool = True,
                   preview: int = 0):
     """Start the live rollup into ``store``.
 
     ``dedupe`` drops landing copies of topic records; turn it off when the
     source is an already de-duplicated landed table replayed out of order.
     """
-    source = records_once(stream, delay) if dedupe else stream
+    source = records_once(stream) if dedupe else stream
     writer = (
         source.writeStream.foreachBatch(ingest_sink(store, stream_name, preview))
         .option("checkpointLocation", checkpoint)
     )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
 def window_deltas_by_window(windows: DataFrame) -> DataFrame:
@@ -299,11 +304,11 @@ def exact_rollup_input(posts: DataFrame) -> DataFrame:
     )
 
 
-def ingest_exact(stream: DataFrame, store: str, checkpoint: str, delay: str = ARRIVAL_DELAY):
+def ingest_exact(stream: DataFrame, store: str, checkpoint: str, trigger: dict | None = None):
     """Start the exact-distinct rollup; late posts of any age update their bucket."""
     return (
-        records_once(stream, delay).writeStream.foreachBatch(exact_sink(store))
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        records_once(stream).writeStream.foreachBatch(exact_sink(store))
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
     )
 
 
@@ -331,10 +336,10 @@ def rejects_monitor_sink(out: str):
     return write
 
 
-def monitor_rejects(stream: DataFrame, out: str, checkpoint: str, delay: str = ARRIVAL_DELAY):
+def monitor_rejects(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     return (
-        records_once(stream, delay).writeStream.foreachBatch(rejects_monitor_sink(out))
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        records_once(stream).writeStream.foreachBatch(rejects_monitor_sink(out))
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
     )
 
 
@@ -356,7 +361,7 @@ def read_rejects_monitor(spark: SparkSession, out: str) -> DataFrame:
 # ------------------------------------------------- event-time watermark rollup
 
 def watermarked_rollup(stream: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes",
-                       width: str = "5 minutes"):
+                       width: str = "5 minutes", trigger: dict | None = None):
     """Exact rollup that closes buckets at an event-time watermark.
 
     Posts for buckets the watermark has passed are dropped; each bucket is
@@ -372,6 +377,6 @@ def watermarked_rollup(stream: DataFrame, out: str, checkpoint: str, delay: str
     ).select("social_media", F.col("bucket.start").alias("timestamp"), "count", "unique_count")
     return (
         rolled.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out)
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start(out)
     )
 

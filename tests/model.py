@@ -1,17 +1,25 @@
 """Row-at-a-time Python statement of the post rules, used only to check the Spark jobs.
 
-It uses Python's own ``json.loads``, ``str.split`` and ``strptime``, plus
+It uses Python's own ``json.loads`` and one pattern per time form, plus
 the quarantine rules: strict JSON (no NaN, no repeated
 keys), the first failing reason, and numeric author ids as text.
 """
 
+import calendar
 import datetime
 import json
 import os
+import re
 
 PLATFORMS = ("twitter", "facebook", "youtube", "instagram")
-MONTHS = {m: i + 1 for i, m in enumerate(
-    ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"])}
+
+# The whole text of each platform's time; named groups are the parts that count.
+_DATE, _CLOCK = "(?P<year>[0-9]{4})-(?P<month>[0-9]{2})-(?P<day>[0-9]{2})", "(?P<h>[0-9]{2}):(?P<m>[0-9]{2}):(?P<s>[0-9]{2})"
+TIME_FORMS = {
+    "twitter": rf"\s*\S+\s+(?P<name>\S+)\s+(?P<day>[0-9]{{1,2}})\s+{_CLOCK}\s+(?P<offset>\S+)\s+(?P<year>[0-9]{{4}})(\s.*)?",
+    "facebook": f"{_DATE}T{_CLOCK}(?P<offset>.{{5}})",
+    "youtube": f"{_DATE}T{_CLOCK}.",
+}
 
 
 class _Bad(Exception):
@@ -36,29 +44,16 @@ def strict_json(text):
     return json.loads(text, object_pairs_hook=_pairs, parse_constant=_const)
 
 
-def _wall(text):
-    return datetime.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=datetime.timezone.utc)
-
-
 def event_time(platform, d, apply_offset=False):
     """The post's UTC event time, or raise."""
-    if platform == "twitter":
-        raw = d["created_at"]
-        f = raw.split()
-        t = _wall(f"{f[5]}-{MONTHS[f[1]]:02d}-{f[2]} {f[3]}")
-        if apply_offset:
-            t -= _offset(f[4])
-        return t
-    if platform == "facebook":
-        raw = d["created_time"]
-        p = raw.split("T")
-        t = _wall(f"{p[0]} {p[1][:-5]}")
-        if apply_offset:
-            t -= _offset(p[1][-5:])
-        return t
-    if platform == "youtube":
-        p = d["snippet"]["publishedAt"].split("T")
-        return _wall(f"{p[0]} {p[1][:-1]}")
+    if platform != "instagram":
+        stated = {"twitter": lambda: d["created_at"], "facebook": lambda: d["created_time"],
+                  "youtube": lambda: d["snippet"]["publishedAt"]}[platform]()
+        part = re.fullmatch(TIME_FORMS[platform], stated, re.DOTALL).groupdict()
+        month = list(calendar.month_abbr).index(part["name"]) if "name" in part else int(part["month"])
+        when = datetime.datetime(int(part["year"]), month, *(int(part[k]) for k in ("day", "h", "m", "s")),
+                                 tzinfo=datetime.timezone.utc)
+        return when - _offset(part["offset"]) if apply_offset and "offset" in part else when
     raw = d["created_time"]
     if isinstance(raw, bool) or not isinstance(raw, (int, float, str)):
         raise _Bad("type")

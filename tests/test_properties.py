@@ -1,5 +1,6 @@
 """Generated inputs: the decoder agrees with Python's own parsing, and rollups compose."""
 
+import calendar
 import datetime
 import json
 
@@ -17,7 +18,7 @@ UTC = datetime.timezone.utc
 
 digits = st.text(alphabet="0123456789", min_size=0, max_size=5)
 spaces = st.sampled_from(["", " ", "  ", "\t", " ", "　", "\n"])
-months = st.sampled_from(list(model.MONTHS) + ["apr", "Foo", "MAR", ""])
+months = st.sampled_from(list(calendar.month_abbr)[1:] + ["apr", "Foo", "MAR", ""])
 
 
 @st.composite
