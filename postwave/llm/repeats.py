@@ -2,8 +2,8 @@
 
 Every window of ``WINDOW`` bytes has an anchor, the first of its ``GRAM``-byte
 runs with the smallest hash.  Equal windows have equal anchors, so windows need
-comparing only around anchors that occur more than once.  The strings around
-those, each distinct one once, are dealt over shards by anchor.  A shard sorts
+comparing only around anchors with more than one surrounding string.  These
+strings, each distinct one once, are dealt over shards by anchor.  A shard sorts
 its strings in parts and merges the parts' transforms.
 """
 
@@ -147,7 +147,13 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     often = runs.groupBy("key").count().where("count > 1").select("key")
     runs = written(spark, runs.join(often, "key", "left_semi"), f"{folder}/runs")
     distinct = runs.groupBy("key", "string").agg(F.min(F.struct("doc_id", "begin", "windows")).alias("first"))
-    wanted = (distinct.select("first.doc_id", F.struct("key", "string", "first.begin", "first.windows").alias("run"))
+    # Where all strings around an anchor are equal, each of their windows stands first in the first of them.
+    by_key = distinct.groupBy("key").agg(F.count("*").alias("strings"), F.min(F.struct("string", "first")).alias("one"))
+    alone = by_key.where("strings = 1").selectExpr(
+        "key", "one.string", "0L AS at", "CAST(one.first.windows AS LONG) AS size",
+        "one.first.doc_id AS doc", "one.first.begin AS place")
+    differing = distinct.join(by_key.where("strings > 1").select("key"), "key", "left_semi")
+    wanted = (differing.select("first.doc_id", F.struct("key", "string", "first.begin", "first.windows").alias("run"))
               .groupBy("doc_id").agg(F.collect_list("run").alias("runs")))
 
     @F.arrow_udf("array<binary>")
@@ -164,7 +170,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     strings = written(spark, strings, f"{folder}/strings")
     shards = max(1, strings.count() // SHARD_STRINGS)
     earliest = strings.groupBy(F.pmod("key", F.lit(shards)).alias("shard")).applyInArrow(
-        _earliest, "key long, string long, at long, size long, doc long, place long")
+        _earliest, "key long, string long, at long, size long, doc long, place long").union(alone)
     begin = F.col("begin") + F.col("at")
     later = (F.col("doc") < F.col("doc_id")) | ((F.col("doc") == F.col("doc_id")) & (F.col("place") < begin))
     return (runs.join(earliest, ["key", "string"]).where(later)
