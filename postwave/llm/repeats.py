@@ -4,14 +4,15 @@ Every window of ``WINDOW`` bytes has an anchor, the first of its ``GRAM``-byte
 runs with the smallest hash.  Equal windows have equal anchors, so windows need
 comparing only around anchors with more than one surrounding string.  These
 strings, each distinct one once, are dealt over shards by anchor.  A shard sorts
-its strings in parts and merges the parts' transforms.
+its strings in parts and merges the parts' transforms.  An anchor with more
+strings than a shard should hold has its windows grouped one by one instead.
 """
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +22,22 @@ from postwave.sources.workspace import fresh_dir, written
 WINDOW = 100
 GRAM = 32
 PIECE_BYTES = 4_000_000      # texts are scanned in overlapping pieces of this length
-SHARD_STRINGS = 10_000
+SHARD_STRINGS = 5_000
 PARTS = 2
 END = 0xFF                   # ends a string; does not occur in UTF-8
 PLACE = np.uint64((1 << 24) - 1)
+BASE = 0x9FB21C651E98DF25
 
 
-def _scan(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first window and number of windows for each run of windows with the same anchor."""
+@functools.cache
+def _powers(base: int) -> np.ndarray:
+    powers = np.full(PIECE_BYTES, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
+
+
+def _scan(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of windows with the same anchor: hashes of anchor and whole run, first window, number of windows."""
     hashes, width = data.astype(np.uint64) + np.uint64(7), 1
     while width < GRAM:                                     # each round hashes runs twice as long
         hashes = (hashes[:-width] * np.uint64(0x9E3779B97F4A7C15)) ^ (hashes[width:] + np.uint64(width))
@@ -41,14 +50,19 @@ def _scan(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     least = np.minimum(least[:len(hashes) - places + 1], least[places - width:])
     anchor = (least & PLACE).astype(np.int64)
     first = np.flatnonzero(np.diff(anchor, prepend=-1))
-    return hashes[anchor[first]].view(np.int64), first, np.diff(first, append=len(anchor))
+    windows = np.diff(first, append=len(anchor))
+    # A run's hash is a polynomial of the hashes in it, taken from running sums.
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _powers(BASE)[:len(hashes)], out=sums[1:])
+    string = (sums[first + windows + places - 1] - sums[first]) * _powers(pow(BASE, -1, 1 << 64))[first]
+    return hashes[anchor[first]].view(np.int64), string.view(np.int64), first, windows
 
 
-def _runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     step = PIECE_BYTES - WINDOW + 1
     for at in range(0, len(text) - WINDOW + 1, step):
-        keys, first, windows = _scan(np.frombuffer(text, np.uint8, min(PIECE_BYTES, len(text) - at), at))
-        yield keys, first + at, windows
+        keys, strings, first, windows = _scan(np.frombuffer(text, np.uint8, min(PIECE_BYTES, len(text) - at), at))
+        yield keys, strings, first + at, windows
 
 
 def anchored_strings(documents: DataFrame) -> DataFrame:
@@ -57,37 +71,38 @@ def anchored_strings(documents: DataFrame) -> DataFrame:
         for batch in batches:
             done = 0
             for texts in text_slices(batch.column(1)):
-                ids, found, strings = [], [], []
+                ids, found = [], []
                 for number, text in enumerate(texts, done):
-                    data = text.encode()
-                    for run in _runs(data):
+                    for run in _runs(text.encode()):
                         ids.append(np.full(len(run[0]), number))
                         found.append(run)
-                        strings += [xxhash.xxh64_intdigest(data[a:b]) for a, b in zip(
-                            run[1].tolist(), (run[1] + run[2] + WINDOW - 1).tolist())]
                 done += len(texts)
                 if found:
-                    keys, begin, windows = (np.concatenate(x) for x in zip(*found))
+                    keys, strings, begin, windows = (np.concatenate(x) for x in zip(*found))
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(np.concatenate(ids))), pa.array(keys),
-                         pa.array(np.array(strings, np.uint64).view(np.int64)), pa.array(begin),
-                         pa.array(windows.astype(np.int32))], ["doc_id", "key", "string", "begin", "windows"])
+                         pa.array(strings), pa.array(begin), pa.array(windows.astype(np.int32))],
+                        ["doc_id", "key", "string", "begin", "windows"])
     return documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
         scan, "doc_id long, key long, string long, begin long, windows int")
 
 
 def _transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Order of all rotations of the strings by their first ``WINDOW`` bytes or more, and the bytes before them."""
+    """Order of all rotations of the strings by their first ``WINDOW`` bytes or more, and the four bytes before each."""
     data = np.frombuffer(bytes([END]).join([*strings, b""]), np.uint8)
     sizes = np.array([len(s) + 1 for s in strings])
     start, size = np.repeat(offsets(sizes)[:-1], sizes), np.repeat(sizes, sizes)
     within = np.arange(len(data)) - start
-    rank, width = data.astype(np.int64), 1
+    rank, width = data.astype(np.uint64), 1
+    while width < 8:                                        # eight bytes fit one number
+        rank = rank << np.uint64(8 * width) | rank[start + (within + width) % size]
+        width *= 2
+    before = (rank >> np.uint64(32)).astype(np.uint32)[start + (within - 4) % size]
     while width < WINDOW:
-        pair = rank * (len(data) + 256) + rank[start + (within + width) % size]
-        rank, width = np.unique(pair, return_inverse=True)[1], width * 2
+        rank = np.unique(rank, return_inverse=True)[1]
+        rank, width = rank * len(data) + rank[start + (within + width) % size], width * 2
     order = np.argsort(rank, kind="stable")
-    return order, data[(start + (within - 1) % size)[order]]
+    return order, before[order]
 
 
 def equal_windows(strings: list[bytes], parts: int = PARTS) -> np.ndarray:
@@ -95,27 +110,32 @@ def equal_windows(strings: list[bytes], parts: int = PARTS) -> np.ndarray:
 
     Positions count through the strings, each followed by an end mark.  Each part
     of the strings gets its own transform.  The merge starts with the parts one
-    after another; a refinement deals the entries by the byte before them, which
-    sorts them by one byte more.  Entries are told apart in the round that equals
-    the length of their common prefix, so after ``WINDOW`` rounds the remaining
-    intervals are the repeated windows.  No suffix is compared or sorted again.
+    after another; a refinement deals the entries by the four bytes before them
+    (two, if there are too many different fours), which sorts them by as many
+    bytes more.  Entries are told apart in the round that reaches the end of their
+    common prefix, so the intervals left after ``WINDOW`` bytes are the repeated
+    windows.  No suffix is compared or sorted again.
     """
     cuts = np.linspace(0, len(strings), parts + 1).astype(int)
     transforms = [_transform(strings[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a]
-    lengths = [len(order) for order, _ in transforms]
+    starts = offsets([len(order) for order, _ in transforms])
     before = np.concatenate([last for _, last in transforms])
-    part = np.repeat(np.arange(len(lengths), dtype=np.uint8), lengths)
-    interval = np.zeros(len(part), np.int32)
-    for _ in range(WINDOW):
-        last = np.empty_like(before)
-        last[np.argsort(part, kind="stable")] = before      # each part's entries keep their order
+    different, fours = np.unique(before, return_inverse=True)
+    step = 4 if len(different) <= 1 << 16 else 2
+    before = (fours if step == 4 else before & np.uint32(0xFFFF)).astype(np.uint16)
+    part = np.repeat(np.arange(len(transforms), dtype=np.uint8), np.diff(starts))
+    interval, last = np.zeros(len(part), np.int32), np.empty_like(before)
+    for _ in range(WINDOW // step):
+        for own, (a, b) in enumerate(zip(starts, starts[1:])):
+            last[np.flatnonzero(part == own)] = before[a:b]      # each part's entries keep their order
         deal = np.argsort(last, kind="stable")
-        last, part, interval = last[deal], part[deal], interval[deal]
-        interval = np.cumsum((np.diff(last, prepend=last[:1]) != 0) | (np.diff(interval, prepend=interval[:1]) != 0),
-                             dtype=np.int32)
+        dealt, part, interval = last[deal], part[deal], interval[deal]
+        new = np.ones(len(part), bool)
+        new[1:] = (dealt[1:] != dealt[:-1]) | (interval[1:] != interval[:-1])
+        interval = np.cumsum(new, dtype=np.int32)
     number = np.empty(len(part), np.int32)
-    places = np.concatenate([order + shift for (order, _), shift in zip(transforms, offsets(lengths))])
-    number[places] = interval[np.argsort(part, kind="stable")]
+    for own, (order, _) in enumerate(transforms):
+        number[order + starts[own]] = interval[part == own]
     return number
 
 
@@ -136,6 +156,15 @@ def _earliest(table: pa.Table) -> pa.Table:
                      "at": at[new], "size": np.diff(new, append=len(row)), "doc": doc[new], "place": place[new]})
 
 
+def _earliest_one_by_one(strings: DataFrame) -> DataFrame:
+    """What :func:`_earliest` finds, by grouping each window on its own: no group's size matters."""
+    windows = strings.select("key", "string", "doc_id", "begin", F.posexplode(F.expr(
+        f"transform(sequence(0, windows - 1), i -> substring(bytes, i + 1, {WINDOW}))")).alias("at", "window"))
+    first = windows.groupBy("window").agg(F.min(F.struct("doc_id", (F.col("begin") + F.col("at")).alias("place"))).alias("first"))
+    return windows.join(first, "window").selectExpr(
+        "key", "string", "CAST(at AS LONG) AS at", "1L AS size", "first.doc_id AS doc", "first.place")
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``: byte ranges covered by windows that start earlier in the corpus.
 
@@ -144,7 +173,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """
     spark, folder = documents.sparkSession, fresh_dir(documents.sparkSession, "repeats")
     runs = anchored_strings(documents)
-    often = runs.groupBy("key").count().where("count > 1").select("key")
+    often = written(spark, runs.groupBy("key").count().where("count > 1").select("key"), f"{folder}/often")
     runs = written(spark, runs.join(often, "key", "left_semi"), f"{folder}/runs")
     distinct = runs.groupBy("key", "string").agg(F.min(F.struct("doc_id", "begin", "windows")).alias("first"))
     # Where all strings around an anchor are equal, each of their windows stands first in the first of them.
@@ -152,8 +181,9 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     alone = by_key.where("strings = 1").selectExpr(
         "key", "one.string", "0L AS at", "CAST(one.first.windows AS LONG) AS size",
         "one.first.doc_id AS doc", "one.first.begin AS place")
-    differing = distinct.join(by_key.where("strings > 1").select("key"), "key", "left_semi")
-    wanted = (differing.select("first.doc_id", F.struct("key", "string", "first.begin", "first.windows").alias("run"))
+    several = by_key.where("strings > 1").select("key", (F.col("strings") > SHARD_STRINGS).alias("crowded"))
+    differing = distinct.join(several, "key")
+    wanted = (differing.select("first.doc_id", F.struct("key", "string", "crowded", "first.begin", "first.windows").alias("run"))
               .groupBy("doc_id").agg(F.collect_list("run").alias("runs")))
 
     @F.arrow_udf("array<binary>")
@@ -169,8 +199,9 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
                .select("doc_id", "s.runs.*", "s.bytes"))
     strings = written(spark, strings, f"{folder}/strings")
     shards = max(1, strings.count() // SHARD_STRINGS)
-    earliest = strings.groupBy(F.pmod("key", F.lit(shards)).alias("shard")).applyInArrow(
-        _earliest, "key long, string long, at long, size long, doc long, place long").union(alone)
+    merged = strings.where("NOT crowded").groupBy(F.pmod("key", F.lit(shards)).alias("shard")).applyInArrow(
+        _earliest, "key long, string long, at long, size long, doc long, place long")
+    earliest = merged.union(_earliest_one_by_one(strings.where("crowded"))).union(alone)
     begin = F.col("begin") + F.col("at")
     later = (F.col("doc") < F.col("doc_id")) | ((F.col("doc") == F.col("doc_id")) & (F.col("place") < begin))
     return (runs.join(earliest, ["key", "string"]).where(later)
