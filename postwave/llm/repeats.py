@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -217,21 +218,20 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     @F.arrow_udf("struct<kept:binary,removed:array<struct<start:int,end:int>>>")
     def clean(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kept, removed = [], []
-        for text, own in zip(texts, spans):
-            data, merged, parts, free = (text.as_py() or "").encode(), [], [], 0
-            for span in own.as_py() or []:
-                if merged and span["start"] <= merged[-1]["end"]:
-                    merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-                else:
-                    merged.append(span)
-            for span in merged:
-                parts.append(data[free:span["start"]])
-                free = span["end"]
-            kept.append(b"".join([*parts, data[free:]]))
-            removed.append(merged)
-        span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.list_(span))], ["kept", "removed"])
+        counts = pc.fill_null(pc.list_value_length(spans), 0).to_numpy()
+        flat, row = spans.flatten(), np.repeat(np.arange(len(texts)), counts)
+        shift = row << 40                                   # keeps the spans of different texts apart
+        begin, reach = flat.field("start").to_numpy() + shift, np.maximum.accumulate(flat.field("end").to_numpy() + shift)
+        first = np.flatnonzero(begin > np.concatenate([[-1], reach[:-1]])[:len(begin)])
+        begin, end = (begin - shift)[first], (reach - shift)[np.append(first, len(row))[1:] - 1]
+        own = np.searchsorted(row[first], np.arange(len(texts) + 1))
+        kept = []
+        for text, a, b in zip(texts.to_pylist(), own, own[1:]):
+            data, free = (text or "").encode(), [0, *end[a:b].tolist()]
+            kept.append(b"".join([data[x:y] for x, y in zip(free, [*begin[a:b].tolist(), len(data)])]))
+        merged = pa.StructArray.from_arrays([pa.array(begin, pa.int32()), pa.array(end, pa.int32())], ["start", "end"])
+        removed = pa.ListArray.from_arrays(pa.array(own, pa.int32()), merged)
+        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), removed], ["kept", "removed"])
 
     own = documents.drop("kept", "removed")
     spans = repeated_spans(documents).withColumnRenamed("spans", "repeated_spans")
