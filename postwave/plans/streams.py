@@ -5,6 +5,8 @@ table its sink wrote.  Run against a live Kafka topic, the same functions in
 :mod:`postwave.streaming.jobs` take a Kafka stream and a processing-time trigger.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postwave.sources.stream import topic_file_stream
@@ -112,18 +114,15 @@ def watermarked_stream_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_live_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the live rollup, then fold arrival windows older than the arrival watermark into a new base.
+    """Run the live rollup, then sum up every arrival day but the newest, which may still grow.
 
-    The rollup read afterwards equals the one before compaction; the store's
-    author-level window rows for folded batches are no longer read.
+    The rollup read afterwards equals the one before; the author-level rows of
+    the compacted days are no longer read.
     """
-    from pyspark.sql import functions as F
-
     store = fresh_dir(spark, "rollup-store")
     jobs.rollup_store_init(spark, read_table(spark, folder, "rollup_snapshot"), store)
     jobs.run_available(jobs.ingest_rollup(_topic_stream(spark, folder), store, f"{store}/checkpoint"))
-    latest = spark.read.parquet(f"{store}/windows").agg(F.max("window_start")).first()[0]
-    if latest is not None:
-        horizon = latest - jobs.ARRIVAL_HORIZON
-        jobs.compact_live_store(spark, store, horizon)
+    first, newest = jobs.arrival_days(spark, store)
+    if newest is not None:
+        jobs.compact_days(spark, store, first, newest - datetime.timedelta(days=1))
     return jobs.read_rollup(spark, store)

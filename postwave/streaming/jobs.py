@@ -8,6 +8,7 @@ a job again on the same folder resumes from its checkpoint.
 """
 
 import datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,7 @@ from postwave.streaming.preview import print_preview
 # Without a trigger of its own, a job takes what the source holds and stops.
 AVAILABLE_NOW = {"availableNow": True}
 
-# Windows older than this, counted from the newest arrival, may be compacted.
-ARRIVAL_HORIZON = datetime.timedelta(hours=1)
-
 RECORD_COLUMNS = ["kafka_partition", "kafka_offset", "arrival_ts"]
-ROLLUP_TYPES = ["string", "timestamp", "bigint", "bigint", "timestamp", "timestamp"]
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
@@ -126,30 +123,19 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------- additive rollup (live job)
 
-WINDOW_SCHEMA = "stream_name string, window_start timestamp, social_media string, " \
-                "timestamp timestamp, user_id string, posts bigint, written_at timestamp"
+WINDOW_SCHEMA = "window_start timestamp, social_media string, timestamp timestamp, user_id string, " \
+                "posts bigint, written_at timestamp, stream_name string, day date"
+DAY_SCHEMA = "social_media string, timestamp timestamp, count bigint, unique_count bigint, first_written_at timestamp, " \
+             "written_at timestamp, last_batch int, stream_name string, day date"
 
 
 def rollup_store_init(spark: SparkSession, stored: DataFrame, store: str) -> None:
-    """Seed a rollup store with a stored rollup (identical copies once) as base version 0."""
-    seed = distinct_rows(stored.select(*ROLLUP_COLUMNS)).withColumn(
-        "folded_batch", F.lit(None).cast("bigint"))
-    seed.write.mode("errorifexists").parquet(f"{store}/base/version=0")
-
+    """Seed a rollup store with a stored rollup (identical copies once)."""
+    distinct_rows(stored.select(*ROLLUP_COLUMNS)).write.mode("errorifexists").parquet(f"{store}/seed")
 
-def _current_base(spark: SparkSession, store: str):
-    """The newest committed base version: its bucket rows and the batch ids it already holds.
 
-    A version holds both in one Parquet write, so a reader never sees buckets
-    without the matching folded-batch list.  Uncommitted writes are invisible.
-    """
-    versions = spark.read.parquet(f"{store}/base")
-    latest = versions.agg(F.max("version")).first()[0]
-    current = versions.where(F.col("version") == latest)
-    buckets = current.where(F.col("folded_batch").isNull()).select(*ROLLUP_COLUMNS)
-    folded = current.where(F.col("folded_batch").isNotNull()).select(
-        F.col("folded_batch").cast("int").alias("batch_id"))
-    return latest, buckets, folded
+def _stream_dir(root: str, stream_name: str) -> str:
+    return f"{root}/stream_name={quote(stream_name, safe='')}"
 
 
 def ingest_sink(store: str, stream_name: str, preview: int = 0):
@@ -159,23 +145,25 @@ def ingest_sink(store: str, stream_name: str, preview: int = 0):
     per two-second arrival window, platform, bucket and author, and written
     under the batch id.  Keeping the author level makes the result
     independent of how micro-batches cut the arrival windows: a window split
-    over two micro-batches is merged exactly when the store is read.  With
-    ``preview`` > 0 the first delta rows of each batch are printed.
+    over two micro-batches is merged exactly when the store is read.  Several
+    streams may feed one store; each needs a name and a checkpoint of its own.
+    With ``preview`` > 0 the first delta rows of each batch are printed.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         classified = classify_posts(spread(batch)).persist()
         try:
-            _overwrite(rejected_records(classified), f"{store}/quarantine", batch_id)
+            _overwrite(rejected_records(classified), _stream_dir(f"{store}/quarantine", stream_name), batch_id)
             posts = accepted_posts(classified).withColumn(
                 "window_start", arrival_window(F.col("arrival_ts")))
             per_author = posts.groupBy("window_start", *KEYS, "user_id").agg(
                 F.count(F.lit(1)).alias("posts"))
             stamped = stamp_delta(per_author).select(
-                F.lit(stream_name).alias("stream_name"), "window_start", *KEYS, "user_id",
-                "posts", "written_at")
-            _overwrite(stamped, f"{store}/windows", batch_id)
+                "window_start", *KEYS, "user_id", "posts", "written_at",
+                utc_date(F.col("window_start")).alias("day"))
+            stamped.write.mode("overwrite").partitionBy("day").parquet(
+                _batch_dir(_stream_dir(f"{store}/windows", stream_name), batch_id))
             if preview:
                 print_preview(window_deltas_by_window(stamped), batch_id, preview)
         finally:
@@ -206,52 +194,57 @@ def window_deltas_by_window(windows: DataFrame) -> DataFrame:
         F.sum("posts").alias("count"), F.count(F.lit(1)).alias("unique_count"))
 
 
-def window_deltas(windows: DataFrame) -> DataFrame:
-    """Arrival-window deltas from author-level rows of any number of micro-batches."""
-    per_author = windows.groupBy("window_start", *KEYS, "user_id").agg(
+def window_deltas(windows: DataFrame, *by: str) -> DataFrame:
+    """Each stream's arrival-window deltas, summed per bucket (and ``by``), from author-level rows of any number of batches."""
+    window = ["stream_name", "day", "window_start", *KEYS]
+    per_author = windows.groupBy(*window, "user_id").agg(
         F.sum("posts").alias("posts"), F.min("written_at").alias("_first"),
         F.max("written_at").alias("_last"))
-    per_window = per_author.groupBy("window_start", *KEYS).agg(
+    per_window = per_author.groupBy(*window).agg(
         F.sum("posts").alias("count"), F.count(F.lit(1)).alias("unique_count"),
         F.min("_first").alias("_first"), F.max("_last").alias("_last"))
-    return per_window.groupBy(*KEYS).agg(
+    return per_window.groupBy(*by, *KEYS).agg(
         F.sum("count").alias("count"), F.sum("unique_count").alias("unique_count"),
         F.min("_first").alias("first_written_at"), F.max("_last").alias("written_at"))
 
 
-def _open_windows(spark: SparkSession, store: str, folded: DataFrame) -> DataFrame:
-    windows = _read_batches(spark, f"{store}/windows", WINDOW_SCHEMA)
-    return windows.join(folded, "batch_id", "left_anti")
+def _named(df: DataFrame) -> DataFrame:
+    return df.withColumn("stream_name", F.col("stream_name").cast("string"))     # a folder named 1 reads as a number
 
 
-def read_rollup(spark: SparkSession, store: str) -> DataFrame:
-    """The store's current rollup: its base plus every arrival window not yet folded into it."""
-    _, base, folded = _current_base(spark, store)
-    return merge_rollup(base, window_deltas(_open_windows(spark, store, folded)))
+def _windows_and_last_batches(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
+    """Author-level rows, and the last batch of each stream that touched each arrival day."""
+    windows = _named(_read_batches(spark, f"{store}/windows", WINDOW_SCHEMA))
+    return windows, windows.groupBy("stream_name", "day").agg(F.max("batch_id").alias("last_batch"))
+
 
+def arrival_days(spark: SparkSession, store: str) -> tuple[datetime.date | None, datetime.date | None]:
+    """First and last arrival day in the store."""
+    return tuple(_windows_and_last_batches(spark, store)[1].agg(F.min("day"), F.max("day")).first())
 
-def compact_live_store(spark: SparkSession, store: str, horizon) -> int:
-    """Fold batches whose arrival windows all start before ``horizon`` into a new base version.
 
-    Choose ``horizon`` at or behind the arrival watermark, so no later batch
-    adds to a folded window.  Returns the new version number.  Compacting
-    again with nothing new to fold writes an identical version.
+def compact_days(spark: SparkSession, store: str, first: datetime.date, last: datetime.date) -> None:
+    """Sum up the arrival days from ``first`` to ``last``, so that reading them takes no author-level rows.
+
+    Arrival windows never cross midnight, so a day's sum is exact.  If more
+    records of a day arrive later, readers go back to its author-level rows
+    until the day is compacted again.
     """
-    version, base, folded = _current_base(spark, store)
-    windows = _open_windows(spark, store, folded)
-    closed = (
-        windows.groupBy("batch_id").agg(F.max("window_start").alias("_last"))
-        .where(F.col("_last") < F.lit(horizon).cast("timestamp")).select("batch_id")
-    )
-    folding = windows.join(closed, "batch_id", "left_semi")
-    merged = merge_rollup(base, window_deltas(folding)).withColumn(
-        "folded_batch", F.lit(None).cast("bigint"))
-    marks = folded.unionByName(closed).distinct().select(
-        *[F.lit(None).cast(t).alias(c) for c, t in zip(ROLLUP_COLUMNS, ROLLUP_TYPES)],
-        F.col("batch_id").cast("bigint").alias("folded_batch"),
-    )
-    merged.unionByName(marks).write.mode("errorifexists").parquet(f"{store}/base/version={version + 1}")
-    return version + 1
+    windows, batches = _windows_and_last_batches(spark, store)
+    deltas = window_deltas(windows.where(F.col("day").between(F.lit(first), F.lit(last))), "stream_name", "day")
+    (deltas.join(batches, ["stream_name", "day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("stream_name", "day").parquet(f"{store}/days"))
+
+
+def read_rollup(spark: SparkSession, store: str) -> DataFrame:
+    """The store's current rollup: its seed, the compacted days and the arrival windows of all other days."""
+    windows, batches = _windows_and_last_batches(spark, store)
+    days = _named(_read_batches(spark, f"{store}/days", DAY_SCHEMA))
+    key = ["stream_name", "day", "last_batch"]
+    current = days.join(batches, key, "left_semi")
+    other = batches.join(days.select(*key).distinct(), key, "left_anti")
+    deltas = window_deltas(windows.join(other, ["stream_name", "day"], "left_semi"))
+    return merge_rollup(spark.read.parquet(f"{store}/seed"), deltas.unionByName(current.select(deltas.columns)))
 
 
 # ------------------------------------------------ exact rollup (running totals)
