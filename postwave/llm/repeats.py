@@ -23,6 +23,7 @@ from postwave.sources.workspace import fresh_dir, written
 WINDOW = 100
 GRAM = 32
 PIECE_BYTES = 4_000_000      # texts are scanned in overlapping pieces of this length
+REACH = 14                   # windows whose anchors start within so many bytes share all but REACH - 1 bytes
 SHARD_STRINGS = 5_000
 PARTS = 2
 END = 0xFF                   # ends a string; does not occur in UTF-8
@@ -37,8 +38,8 @@ def _powers(base: int) -> np.ndarray:
     return np.cumprod(powers)
 
 
-def _scan(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each run of windows with the same anchor: hashes of anchor and whole run, first window, number of windows."""
+def _scan(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each run of windows with the same anchor: hashes of anchor and whole run, first window, anchor's place in it, number of windows."""
     hashes, width = data.astype(np.uint64) + np.uint64(7), 1
     while width < GRAM:                                     # each round hashes runs twice as long
         hashes = (hashes[:-width] * np.uint64(0x9E3779B97F4A7C15)) ^ (hashes[width:] + np.uint64(width))
@@ -56,18 +57,18 @@ def _scan(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * _powers(BASE)[:len(hashes)], out=sums[1:])
     string = (sums[first + windows + places - 1] - sums[first]) * _powers(pow(BASE, -1, 1 << 64))[first]
-    return hashes[anchor[first]].view(np.int64), string.view(np.int64), first, windows
+    return hashes[anchor[first]].view(np.int64), string.view(np.int64), first, anchor[first] - first, windows
 
 
-def _runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _runs(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
     step = PIECE_BYTES - WINDOW + 1
     for at in range(0, len(text) - WINDOW + 1, step):
-        keys, strings, first, windows = _scan(np.frombuffer(text, np.uint8, min(PIECE_BYTES, len(text) - at), at))
-        yield keys, strings, first + at, windows
+        keys, strings, first, *shape = _scan(np.frombuffer(text, np.uint8, min(PIECE_BYTES, len(text) - at), at))
+        yield keys, strings, first + at, *shape
 
 
 def anchored_strings(documents: DataFrame) -> DataFrame:
-    """``doc_id, key, string, begin, windows``: where each anchor's run of windows is, and a hash of its bytes."""
+    """``doc_id, key, string, begin, anchor, windows``: where each anchor's run of windows is, and a hash of its bytes."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
@@ -79,13 +80,13 @@ def anchored_strings(documents: DataFrame) -> DataFrame:
                         found.append(run)
                 done += len(texts)
                 if found:
-                    keys, strings, begin, windows = (np.concatenate(x) for x in zip(*found))
+                    keys, strings, begin, anchor, windows = (np.concatenate(x) for x in zip(*found))
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(np.concatenate(ids))), pa.array(keys),
-                         pa.array(strings), pa.array(begin), pa.array(windows.astype(np.int32))],
-                        ["doc_id", "key", "string", "begin", "windows"])
+                         pa.array(strings), pa.array(begin), pa.array(anchor.astype(np.int32)),
+                         pa.array(windows.astype(np.int32))], ["doc_id", "key", "string", "begin", "anchor", "windows"])
     return documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
-        scan, "doc_id long, key long, string long, begin long, windows int")
+        scan, "doc_id long, key long, string long, begin long, anchor int, windows int")
 
 
 def _transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -140,18 +141,40 @@ def equal_windows(strings: list[bytes], parts: int = PARTS) -> np.ndarray:
     return number
 
 
+def _in_common(strings: list[bytes], anchors: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """From and up to which window each string may share windows with others; both 0 if it shares none.
+
+    Equal windows have their anchors at the same place, so they also agree in the
+    bytes that all windows with an anchor near that place have in common.
+    """
+    once, out = {}, np.zeros((len(strings), 2), np.int64)
+    for row, (data, anchor, count) in enumerate(zip(strings, anchors.tolist(), windows.tolist())):
+        for place in range(0, WINDOW - GRAM + 1, REACH):
+            begin, end = max(0, anchor - place - REACH + 1), min(count, anchor - place + 1)
+            if begin < end:
+                other = once.setdefault((place, data[anchor - place:anchor - place - REACH + 1 + WINDOW]), (row, begin, end))
+                if other[0] != row:
+                    for one, a, b in (other, (row, begin, end)):
+                        out[one] = (min(a, out[one, 0]), max(b, out[one, 1])) if out[one, 1] else (a, b)
+    return out
+
+
 def _earliest(table: pa.Table) -> pa.Table:
     """For each string of a shard, where its windows stand first: stretches ``at, size, doc, place``."""
-    strings = table["bytes"].to_pylist()
-    number = equal_windows(strings)
-    windows = table["windows"].to_numpy()
+    strings, windows = table["bytes"].to_pylist(), table["windows"].to_numpy()
     row = np.repeat(np.arange(len(strings)), windows)
     at = np.arange(len(row)) - np.repeat(offsets(windows)[:-1], windows)
-    number = number[offsets([len(s) + 1 for s in strings])[row] + at]
     doc, place = table["doc_id"].to_numpy()[row], table["begin"].to_numpy()[row] + at
-    order = np.lexsort((place, doc, number))
-    first = order[np.searchsorted(number[order], number)]
-    doc, place = doc[first], place[first]
+    begin, end = _in_common(strings, table["anchor"].to_numpy(), windows).T
+    shared = np.flatnonzero((at >= begin[row]) & (at < end[row]))
+    if len(shared):
+        cut = [s[a:b + WINDOW - 1] if b else b"" for s, a, b in zip(strings, begin.tolist(), end.tolist())]
+        start = np.zeros(len(cut), np.int64)
+        start[end > 0] = offsets([len(s) + 1 for s in cut if s])[:-1]
+        number = equal_windows([s for s in cut if s])[(start - begin)[row[shared]] + at[shared]]
+        order = np.lexsort((place[shared], doc[shared], number))
+        first = shared[order[np.searchsorted(number[order], number)]]
+        doc[shared], place[shared] = doc[first], place[first]
     new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(doc, prepend=-1) != 0) | (np.diff(place, prepend=-9) != 1))
     return pa.table({"key": table["key"].take(pa.array(row[new])), "string": table["string"].take(pa.array(row[new])),
                      "at": at[new], "size": np.diff(new, append=len(row)), "doc": doc[new], "place": place[new]})
@@ -176,7 +199,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     runs = anchored_strings(documents)
     often = written(spark, runs.groupBy("key").count().where("count > 1").select("key"), f"{folder}/often")
     runs = written(spark, runs.join(often, "key", "left_semi"), f"{folder}/runs")
-    distinct = runs.groupBy("key", "string").agg(F.min(F.struct("doc_id", "begin", "windows")).alias("first"))
+    distinct = runs.groupBy("key", "string").agg(F.min(F.struct("doc_id", "begin", "anchor", "windows")).alias("first"))
     # Where all strings around an anchor are equal, each of their windows stands first in the first of them.
     by_key = distinct.groupBy("key").agg(F.count("*").alias("strings"), F.min(F.struct("string", "first")).alias("one"))
     alone = by_key.where("strings = 1").selectExpr(
@@ -184,7 +207,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         "one.first.doc_id AS doc", "one.first.begin AS place")
     several = by_key.where("strings > 1").select("key", (F.col("strings") > SHARD_STRINGS).alias("crowded"))
     differing = distinct.join(several, "key")
-    wanted = (differing.select("first.doc_id", F.struct("key", "string", "crowded", "first.begin", "first.windows").alias("run"))
+    wanted = (differing.select("first.doc_id", F.struct("key", "string", "crowded", "first.begin", "first.anchor", "first.windows").alias("run"))
               .groupBy("doc_id").agg(F.collect_list("run").alias("runs")))
 
     @F.arrow_udf("array<binary>")

@@ -46,12 +46,12 @@ def test_rows_without_id_and_empty_table(documents):
 
 def test_runs_do_not_depend_on_where_a_text_is_cut(monkeypatch):
     text = bytes(random.Random(2).choices(b"ab ", k=2000))
-    whole = [set(zip(k.tolist(), (f + w).tolist())) for k, _, f, w in repeats._runs(text)]
+    whole = [set(zip(k.tolist(), (f + w).tolist())) for k, _, f, _, w in repeats._runs(text)]
     monkeypatch.setattr(repeats, "PIECE_BYTES", 300)
-    pieces = [set(zip(k.tolist(), (f + w).tolist())) for k, _, f, w in repeats._runs(text)]
+    pieces = [set(zip(k.tolist(), (f + w).tolist())) for k, _, f, _, w in repeats._runs(text)]
     assert whole[0] <= set().union(*pieces)
     monkeypatch.undo()
-    for keys, strings, first, windows in repeats._runs(text + text):
+    for keys, strings, first, _, windows in repeats._runs(text + text):
         place = {}
         for key, string, at, size in zip(keys, strings, first, windows):
             data = (text + text)[at:at + size + repeats.WINDOW - 1]
