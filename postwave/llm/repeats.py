@@ -67,6 +67,17 @@ def _runs(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
         yield keys, strings, first + at, *shape
 
 
+def anchor_keys(documents: DataFrame) -> DataFrame:
+    """``key`` of every run, as in :func:`anchored_strings`."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column(0)):
+                found = [run[0] for text in texts for run in _runs(text.encode())]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["key"])
+    return documents.where("doc_id IS NOT NULL").select("text").mapInArrow(scan, "key long")
+
+
 def anchored_strings(documents: DataFrame) -> DataFrame:
     """``doc_id, key, string, begin, anchor, windows``: where each anchor's run of windows is, and a hash of its bytes."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +208,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """
     spark, folder = documents.sparkSession, fresh_dir(documents.sparkSession, "repeats")
     runs = anchored_strings(documents)
-    often = written(spark, runs.groupBy("key").count().where("count > 1").select("key"), f"{folder}/often")
+    often = written(spark, anchor_keys(documents).groupBy("key").count().where("count > 1").select("key"), f"{folder}/often")
     runs = written(spark, runs.join(often, "key", "left_semi"), f"{folder}/runs")
     distinct = runs.groupBy("key", "string").agg(F.min(F.struct("doc_id", "begin", "anchor", "windows")).alias("first"))
     # Where all strings around an anchor are equal, each of their windows stands first in the first of them.
