@@ -27,8 +27,11 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Candidates: long runs of token characters, long groups of digits, spelled-out addresses.
 TOKEN = re.compile(r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{16,}+")
-NUMBER = re.compile(r"(?<![0-9])[0-9](?:[ ().-]{0,2}[0-9]){7,}+")
-SPELLED = re.compile(r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}+ ?[\[(]at[\])] ?[A-Za-z0-9-]+(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]+)+")
+NUMBER = re.compile(r"(?<![0-9])(?:\((?=[0-9]{1,5}\)))?[0-9](?:[ ().-]{0,2}[0-9]){7,}+")
+AT = re.compile(r"[\[(]at[\])]", re.IGNORECASE)
+SPELLED = re.compile(r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}+ ?[\[(]at[\])] ?[A-Za-z0-9-]++"
+                     r"(?:(?:\.| \. | ?[\[(]dot[\])] ?)[A-Za-z0-9-]++)++(?<=[A-Za-z]{2})", re.IGNORECASE)
+COUNTRY = re.compile(r"\+(?:[0-9]{1,3}(?![0-9])|[0-9]{2})[ .-]*")
 
 # Forms that are credentials beyond doubt; they serve as labels for the trees.
 KEY_ID = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}$")
@@ -76,7 +79,7 @@ def candidates(text: str) -> list[tuple[int, int, int]]:
     found = [(m.start(), 4, m.end()) for m in TOKEN.finditer(text)]
     if DIGIT.search(text):
         found += [(m.start(), 2 if len(DIGIT.findall(m[0])) > 11 else 3, m.end()) for m in NUMBER.finditer(text)]
-    if "at]" in text or "at)" in text:
+    if AT.search(text):
         found += [(m.start(), 0, m.end()) for m in SPELLED.finditer(text)]
     return found
 
@@ -90,12 +93,56 @@ def features(text: str, start: int, kind: int, end: int) -> list[float]:
     return [kind, size, digits / size, sum(map(str.isupper, span)) / size, len(set(span)) / size,
             sum(not c.isalnum() for c in span) / size, len(groups), max(map(len, groups), default=0),
             len(re.findall(r"[A-Za-z][0-9]|[0-9][A-Za-z]", span)), before[-1:] in ("=", ":", '"', "'"),
-            before[-1:] == "+", text[end:end + 1] in ('"', "'"), bool(HINTS.search(before))]
+            before[-1:].isalnum() or text[end:end + 1].isalnum(), text[end:end + 1] in ('"', "'"),
+            bool(HINTS.search(before)), kind == 2 and digits < 20 and _luhn("".join(groups))]
 
 
-def _sure(text: str, spans: set, start: int, end: int) -> bool:
-    return ((start, end) in spans or KEY_ID.match(text[start:end]) is not None
-            or NAMED.search(text[max(0, start - 24):start]) is not None)
+def _credential(text: str, start: int, end: int) -> bool:
+    return KEY_ID.match(text[start:end]) is not None or NAMED.search(text[max(0, start - 24):start]) is not None
+
+
+def rewritten(span: str, kind: int) -> list[str]:
+    """Forms of an e-mail address, card or phone number that the plain patterns miss."""
+    if kind == 0:
+        name, host = span.split("@")
+        return [f"{name} [at] {host}", f"{name}(at){host}", f"{name} [at] {host.replace('.', ' [dot] ')}"]
+    if kind == 2:
+        return [".".join(re.findall("[0-9]{1,4}", "".join(DIGIT.findall(span))))]
+    if kind == 3:
+        local = COUNTRY.sub("", span, count=1)
+        digits = "".join(DIGIT.findall(local))
+        return [local, f"{digits[:3]}-{digits[3:6]}-{digits[6:]}", f"0{digits[:3]} {digits[3:]}",
+                " ".join(re.findall("[0-9]{1,2}", f"0{digits.lstrip('0')}"))]
+    return []
+
+
+def examples(text: str) -> list[tuple[float, list[float]]]:
+    """Labelled features: 1 for personal data, 0 for candidates without any evidence.
+
+    What a plain pattern finds serves in its rewritten forms, each in the place
+    of the original, as the trees only ever judge what the patterns miss.
+    """
+    found, taken = [], bytearray(len(text))
+    for start, kind, end in base_spans(text):
+        taken[start:end] = b"1" * (end - start)
+        before = text[max(0, start - 24):start]
+        for form in rewritten(text[start:end], kind):
+            place = f"{before}{form}{text[end:end + 1]}"
+            found += [(1.0, features(place, s, k, e)) for s, k, e in candidates(place)
+                      if k == kind and s >= len(before) and e == len(before) + len(form)]
+    return found + [(float(k == 4 and _credential(text, s, e)), features(text, s, k, e))
+                    for s, k, e in candidates(text) if not any(taken[s:e])]
+
+
+def _doubtful(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Unlabelled candidates that may well be personal data, so they are no counterexamples.
+
+    These are spelled-out addresses, and grouped numbers with the format of a
+    known phone or card number.
+    """
+    formats = [tuple(row) for row in x[:, [0, 1, 6, 7]]]     # kind, size, groups, longest group
+    known = {f for f, label in zip(formats, y) if label and f[0] in (2, 3) and f[2] > 1}
+    return (y == 0) & np.array([f[0] == 0 or f in known for f in formats], bool)
 
 
 class SpanModel(NamedTuple):
@@ -108,36 +155,37 @@ class SpanModel(NamedTuple):
 def fit(documents: DataFrame, rows: int = TRAINING_DOCUMENTS, precision: float = PRECISION) -> SpanModel:
     """Fit the trees on the candidates of about ``rows`` documents.
 
-    Labels come from the texts: a candidate counts as personal if a plain
-    pattern confirms it or it is a credential beyond doubt.  The trees see only
-    format and context, so they carry over to candidates that no rule confirms.
-    Every third candidate is held out to set each kind's threshold, the score at
-    which ``precision`` is reached; a kind that never reaches it adds nothing.
+    Labels come from the texts: credentials beyond doubt, and what the plain
+    patterns find, rewritten in forms that they miss (:func:`examples`).  The
+    trees see only format and context, so they carry over to candidates that no
+    rule confirms.  Every third candidate is held out to set each kind's
+    threshold, the score at which ``precision`` is reached; a kind that never
+    reaches it adds nothing, and one without counterexamples counts from 0.5.
     """
     names = "label double, features array<double>"
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column(0)):
-                found = []
-                for text in texts:
-                    spans = {(s, e) for s, _, e in base_spans(text)}
-                    spans |= {(s + 1, e) for s, e in spans if text[s] == "+"}
-                    found += [(_sure(text, spans, s, e), features(text, s, k, e)) for s, k, e in candidates(text)]
+                found = [example for text in texts for example in examples(text)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([float(y) for y, _ in found], pa.float64()),
+                    [pa.array([y for y, _ in found], pa.float64()),
                      pa.array([x for _, x in found], pa.list_(pa.float64()))], ["label", "features"])
 
     table = (bounded_sample(documents.select("doc_id", "text"), "doc_id", rows).select("text")
-             .mapInArrow(examples, names).orderBy(F.xxhash64("features")).limit(50 * rows).toPandas())
+             .mapInArrow(label, names).orderBy(F.xxhash64("features")).limit(50 * rows).toPandas())
     trees, thresholds, y = BoostedTrees(), np.full(len(KINDS), np.inf), table.label.to_numpy()
-    held = np.arange(len(y)) % 3 == 0
-    if len(set(y[~held])) == 2:
+    if y.any():
         x = np.stack(table.features.to_list())
+        clear = ~_doubtful(x, y)
+        x, y = x[clear], y[clear]
+        held = np.arange(len(y)) % 3 == 0
         chance = trees.fit(x[~held], y[~held]).predict(x)
         for kind in range(len(KINDS)):
             own = held & (x[:, 0] == kind)
             thresholds[kind] = calibrated_threshold(chance[own], y[own], precision)
+            if own.any() and y[own].all():
+                thresholds[kind] = min(thresholds[kind], 0.5)
     return SpanModel(trees, thresholds)
 
 
