@@ -31,16 +31,23 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
+def _mixture(docs: DataFrame) -> DataFrame:
+    return mixing.mix(docs, mixing.tempered_weights(docs)).orderBy("mix.slot", "mix.start", "doc_id")
+
+
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put the documents in the order in which the sources' target weights interleave them."""
-    mixed = mixing.mix(docs, mixing.tempered_weights(docs))
-    return mixed.orderBy("mix.slot", "mix.start").select(docs.columns)
+    return _mixture(docs).select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids and their byte offsets of each text, and whether they decode to that text."""
-    both = docs.withColumn("t", byte_bpe.round_trip(F.col("text"), byte_bpe.read_ranks()))
-    return both.select("doc_id", "lang", "source", F.col("t.ids").alias("token_ids"), F.col("t.ends").alias("token_ends"),
+    """Token ids and their byte offsets of each text, and whether they decode to that text.
+
+    Files are not read back in the order they were written, so each row also has
+    its place in the mixture: sort by ``slot, start, doc_id``.
+    """
+    both = _mixture(docs).withColumn("t", byte_bpe.round_trip(F.col("text"), byte_bpe.read_ranks()))
+    return both.select("doc_id", "lang", "source", "mix.slot", "mix.start", F.col("t.ids").alias("token_ids"), F.col("t.ends").alias("token_ends"),
                        (F.col("t.decoded") == F.col("text").cast("binary")).alias("lossless"))
 
 
@@ -54,8 +61,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of ``folder``."""
+    """Apply all stages to the ``documents`` table of ``folder``; the rows come in mixture order."""
     docs, out = read_table(spark, folder, "documents"), fresh_dir(spark, "corpus")
     for number, (name, stage) in enumerate(STAGES):
         docs = written(spark, stage(spark, docs, folder), f"{out}/{number}-{name}")
-    return docs
+    return docs.orderBy("slot", "start", "doc_id")

@@ -26,3 +26,18 @@ def test_stages_take_effect(spark, documents, tmp_path):
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in rows} == set(by_stage["source_mixing"])
     assert all(r.lossless for r in rows)
+
+
+def test_corpus_keeps_the_mixture_order(spark, documents, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    monkeypatch.setattr(corpus_pipeline.mixing.mix, "__defaults__", (None, 200))
+    docs = documents([(i, f"text {i} " * (1 + i % 7)) for i in range(400)]).selectExpr(
+        "doc_id", "text", "lang", "IF(doc_id < 300, 'large', 'small') AS source", "n_chars")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    want = corpus_pipeline.mixing.mix(docs, corpus_pipeline.mixing.tempered_weights(docs)).collect()
+    want = [r.doc_id for r in sorted(want, key=lambda r: (r.mix.slot, r.mix.start))]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")      # several files
+    try:
+        assert [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()] == want
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
