@@ -5,10 +5,10 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-REST = "(rest)"              # stream of the sources that have no weight of their own
+REST = "(rest)"              # stream of null sources and of sources without any weight
 PERIOD = 1000
 MOST_SLOTS = 10_000
-OWN_STREAMS = 200
+OWN_SHARE = 0.01             # least share of a source that has a stream to itself
 CHUNK_ROWS = 20_000
 BLOCK_CHARS = 100_000
 
@@ -47,17 +47,28 @@ def timetable(spark: SparkSession, weights: dict[str, int]) -> DataFrame:
             .withColumn("turn", F.row_number().over(Window.partitionBy("stream").orderBy("slot")) - 1))
 
 
+def _shared_stream(count: Column) -> Column:
+    """Stream of the small sources with about ``count`` documents (up to 1.5 times as many as the smallest)."""
+    return F.format_string("(small sources %d)", F.floor(2 * F.log2(count)))
+
+
 def tempered_weights(documents: DataFrame, power: float = 0.5) -> dict[str, int]:
     """Target weights in proportion to each source's document count to the ``power``.
 
-    Powers under 1 raise small sources.  The ``OWN_STREAMS`` largest sources get
-    weights of their own; null and all smaller sources share the stream ``REST``.
+    Powers under 1 raise small sources.  Sources with a share of at least
+    ``OWN_SHARE`` get weights of their own.  The others share streams with
+    sources of about their size, and such a stream weighs as much as its sources
+    together, so the number of streams stays small however many sources there
+    are.  Null counts as one source, ``REST``.
     """
-    counts = (documents.where("source IS NOT NULL").groupBy("source").count()
-              .orderBy(F.desc("count"), "source").limit(OWN_STREAMS).collect())
-    raised = {r["source"]: r["count"] ** power for r in counts}
-    total = sum(raised.values())
-    return {source: max(1, round(PERIOD * x / total)) for source, x in raised.items()}
+    source = F.coalesce("source", F.lit(REST)).alias("source")
+    # Whole numbers, so that sums do not depend on the order of rows.
+    counts = documents.groupBy(source).count().withColumn("raised", F.round(1000 * F.pow("count", F.lit(power))).cast("long"))
+    total = counts.agg(F.sum("raised")).first()[0] or 0
+    own = (F.col("raised") >= OWN_SHARE * total) | (F.col("source") == REST)
+    streams = (counts.groupBy(F.when(own, F.col("source")).otherwise(_shared_stream(F.col("count"))).alias("stream"))
+               .agg(F.sum("raised").alias("raised")).orderBy(F.desc("raised"), "stream").collect())
+    return {r["stream"]: max(1, round(PERIOD * r["raised"] / total)) for r in streams}
 
 
 def mix(documents: DataFrame, weights: dict[str, int], size: Column | None = None,
@@ -71,7 +82,10 @@ def mix(documents: DataFrame, weights: dict[str, int], size: Column | None = Non
     of the block, its ``release``, ``due`` and ``slot``, and the document's
     ``start`` in its stream.  Sorting by ``mix.slot, mix.start`` gives the mixture.
 
-    Sources without a weight and null sources share one stream of weight 1.  A
+    Small sources go to the streams that :func:`tempered_weights` made for them,
+    where a random order spreads each over the whole stream.  Other sources
+    without a weight and null sources share the stream ``REST``, of weight 1
+    unless given.  A
     source that runs out leaves its slots empty, and the others keep their
     relative shares; no document is dropped or repeated.  A column named ``mix``
     is replaced.
@@ -82,12 +96,20 @@ def mix(documents: DataFrame, weights: dict[str, int], size: Column | None = Non
     period = sum(weights.values())
     chunks = max(1, documents.count() // CHUNK_ROWS)
     size = F.coalesce(size if size is not None else F.length("text"), F.lit(0)).cast("long")
-    own = F.col("source").isin([s for s in weights if s != REST])
+    names = [s for s in weights if s != REST]
+    own = F.when(F.col("source").isin(names), F.col("source"))
     packed = (documents.select(
         F.struct(*(c for c in documents.columns if c != "mix")).alias("row"), size.alias("size"),
-        F.when(own, F.col("source")).otherwise(REST).alias("stream"),
-        F.xxhash64("doc_id").alias("draw"))
+        "source", own.alias("stream"), F.xxhash64("doc_id").alias("draw"))
         .withColumn("chunk", F.pmod("draw", F.lit(chunks))))
+    if any(s.startswith("(small sources ") for s in names):
+        # By source and chunk, so that no task gets all documents of a large source.
+        counts = packed.where("source IS NOT NULL").groupBy("source", "chunk").count()
+        shared = _shared_stream(F.sum("count").over(Window.partitionBy("source")))
+        sizes = counts.select("source", "chunk", shared.alias("shared"))
+        packed = (packed.join(sizes, ["source", "chunk"], "left")
+                  .withColumn("stream", F.coalesce("stream", F.when(F.col("shared").isin(names), F.col("shared")))))
+    packed = packed.withColumn("stream", F.coalesce("stream", F.lit(REST)))
 
     # Running totals in two steps: over chunks of bounded size, and inside each.
     totals = packed.groupBy("stream", "chunk").agg(F.sum("size").alias("total"))

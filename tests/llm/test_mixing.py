@@ -39,3 +39,16 @@ def test_empty_and_weights(documents):
     assert mixing.schedule(documents([(1, "a"), (2, None)])).count() == 2
     with pytest.raises(ValueError):
         mixing.mix(documents([(1, "a")]), {"web": 0}).count()
+
+
+def test_thousands_of_sources_keep_their_shares(spark):
+    rows = [(i, f"site{i % 3000}", 100) for i in range(12_000)] + [(12_000 + i, "big", 100) for i in range(40_000)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size int")
+    weights = mixing.tempered_weights(df)
+    got = mixing.mix(df, weights, F.col("size"), block=1000).select("doc_id", "source", "mix.*").toPandas()
+    assert sorted(got.doc_id) == list(range(52_000)) and ((got.release <= got.slot) & (got.slot < got.due)).all()
+    # 3,000 sources weigh 2 each and the big one 200, so the small ones take 30 of 31 slots until they run out.
+    small = got[got.source != "big"]
+    early = got[got.slot < small.slot.max() // 2]
+    assert (early.source != "big").mean() == pytest.approx(30 / 31, abs=0.01)
+    assert early.source.nunique() > 2500
