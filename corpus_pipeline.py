@@ -14,8 +14,14 @@ from postwave.sources.workspace import fresh_dir, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language (null or no letters) and set ``lang`` to the predicted one."""
-    found = docs.withColumn("found", language.predict(F.col("text"), language.fit(docs)))
+    """Drop documents without any language (null or no letters) and set ``lang`` to the predicted one.
+
+    Without any labelled document there is nothing to predict from, and ``lang`` stays as it is.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("found", language.predict(F.col("text"), model))
     return (found.where(F.col("found.lang") != language.UNKNOWN)
             .withColumn("lang", F.col("found.lang")).select(docs.columns))
 

@@ -41,3 +41,10 @@ def test_corpus_keeps_the_mixture_order(spark, documents, tmp_path, monkeypatch)
         assert [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()] == want
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_unlabelled_documents_are_kept(spark, documents):
+    docs = documents([(1, "a text"), (2, "ёлка"), (3, None), (4, "12 !"), (5, "")]).selectExpr(
+        "doc_id", "text", "CAST(NULL AS string) AS lang", "source", "n_chars")
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in kept) == [(1, "a text", None), (2, "ёлка", None)]
