@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postwave.llm.sampling import bounded_sample
+from postwave.llm.sampling import sample_of_each
 from postwave.llm.text import offsets, text_slices
 
 UNKNOWN = "und"
@@ -158,9 +158,9 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, rows: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Fit a model on about ``rows`` of the given ``doc_id, text, lang`` rows (those with a language)."""
+    """Fit a model on about ``rows`` of the given ``doc_id, text, lang`` rows, with some of every language."""
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
-    sample = bounded_sample(known, "doc_id", rows).toPandas().sort_values("doc_id")
+    sample = sample_of_each(known, "doc_id", "lang", rows).toPandas().sort_values("doc_id")
     languages = sorted(set(sample.lang))
     return LanguageModel(languages).fit(sample.text.to_list(), [languages.index(x) for x in sample.lang])
 
