@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postwave.llm import (
-    ball_tree, byte_bpe, language, mixing, personal_data, posting_lists, repeats, simhash, warc,
+    ball_tree, byte_bpe, centroids, jaccard, language, mixing, personal_data, phrases, posting_lists, repeats, simhash, warc,
 )
 from postwave.sources.tables import read_table
 
@@ -51,3 +51,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without passages that stand earlier in the corpus."""
     return repeats.removal_report(read_table(spark, folder, "documents"))
+
+
+def bound_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most strongly bound phrases of each language."""
+    return phrases.top_phrases(read_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of documents with nearly the same four-word shingles that each document belongs to."""
+    return jaccard.similar_documents(read_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector after three rounds, with its distance to the centroid."""
+    return centroids.cluster_report(read_table(spark, folder, "embeddings"))
