@@ -159,3 +159,24 @@ def reconcile(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return out.select(
         *KEYS, "stored_count", "stored_unique", "rebuilt_count", "rebuilt_unique", status.alias("status")
     )
+
+
+def repair(stored: DataFrame, true: DataFrame) -> DataFrame:
+    """The stored rollup with the figures that the topic says are true, and what was done to each key.
+
+    ``true`` has the key, ``count`` and ``unique_count``.  A key the topic has but the
+    store lacks is ``added``, one whose figures differ is ``corrected``; both are
+    stamped with the time of the repair.  All others are ``kept`` as they are, also
+    those the topic no longer holds posts of, so a second repair changes nothing.
+    """
+    known = distinct_rows(stored.select(*ROLLUP_COLUMNS)).withColumn("_stored", F.lit(True))
+    true = true.select(*KEYS, F.col("count").alias("_count"), F.col("unique_count").alias("_unique"))
+    both = known.join(true, KEYS, "full_outer")
+    differs = F.col("_count").isNotNull() & ((F.col("count") != F.col("_count")) | (F.col("unique_count") != F.col("_unique")))
+    action = F.when(F.col("_stored").isNull(), "added").when(differs, "corrected").otherwise("kept")
+    changed, now = F.col("action") != "kept", F.current_timestamp()
+    return both.withColumn("action", action).select(
+        *KEYS, F.when(changed, F.col("_count")).otherwise(F.col("count")).alias("count"),
+        F.when(changed, F.col("_unique")).otherwise(F.col("unique_count")).alias("unique_count"),
+        F.when(F.col("action") == "added", now).otherwise(F.col("created_at")).alias("created_at"),
+        F.when(changed, now).otherwise(F.col("updated_at")).alias("updated_at"), "action")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwave.operators import approx, reports, rollup
+from postwave.operators import approx, arrivals, authors, reports, rollup
 from postwave.operators.normalize import (
     POST_COLUMNS, accepted_posts, classify_posts, normalize_records, once_per_record, reject_records,
     rejected_records,
 )
-from postwave.sources.tables import read_topic, table_path
+from postwave.sources.tables import read_table, read_topic, table_path
 from postwave.sources.workspace import fresh_dir, write_table, written
 
 
@@ -196,3 +196,23 @@ def anomalous_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Platform buckets far above their normal posts or posts per author."""
     from postwave.operators.patterns import anomalous_buckets as flag
     return flag(rollup.exact_rollup(posts(spark, folder)))
+
+
+def silent_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches in which a platform's posts stopped arriving, and how far the others fell silent too."""
+    return arrivals.silent_periods(posts(spark, folder))
+
+
+def range_request_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay from the newest post in each logged request's range to the request."""
+    return arrivals.answer_freshness(read_table(spark, folder, "range_requests"), posts(spark, folder))
+
+
+def author_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the authors first seen in a week, how many posted again in each later week."""
+    return authors.weekly_retention(posts(spark, folder))
+
+
+def suspected_bot_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Authors whose rhythm, hours and volume look like a machine's."""
+    return authors.machine_like_authors(posts(spark, folder))

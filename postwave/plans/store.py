@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postwave.operators import query, store
 from postwave.plans.posts import posts
-from postwave.operators.rollup import exact_rollup
+from postwave.operators.rollup import additive_rollup, batch_deltas, exact_rollup
 from postwave.sources.tables import read_table
 from postwave.sources.workspace import fresh_dir, write_table, written
 
@@ -78,6 +78,13 @@ def reconcile_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return store.reconcile(read_table(spark, folder, "rollup_snapshot"), rebuilt)
 
 
+def repair_rollup_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stored rollup anew with lost or doubled writes put right from the topic."""
+    true = additive_rollup(batch_deltas(posts(spark, folder)))
+    repaired = store.repair(read_table(spark, folder, "rollup_snapshot"), true)
+    return written(spark, repaired, fresh_dir(spark, "rollup-repaired"))
+
+
 # DuckDB statements of the store jobs, over tables registered under their names.
 
 # The stored rollup with every counted streamed delta added in.
