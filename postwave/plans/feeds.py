@@ -88,8 +88,7 @@ def incremental_replay_suppression(spark: SparkSession, folder: str) -> DataFram
     out = fresh_dir(spark, "poll-incremental")
     lines = _lines(spark, folder)
     poll_day = lines.groupBy("poll_id").agg(utc_date(F.min("polled_at")).alias("_day"))
-    write_table(lines.join(poll_day, "poll_id"), f"{out}/by_day", partition_by=["_day"])
-    staged = spark.read.parquet(f"{out}/by_day")
+    staged = written(spark, lines.join(poll_day, "poll_id"), f"{out}/by_day", partition_by=["_day"])
     days = sorted(r["_day"] for r in staged.select("_day").distinct().collect())
     if not days:
         return feeds.explode_polls(feeds.poll_status(lines))

@@ -47,12 +47,6 @@ def sliding_batch_deltas(spark: SparkSession, folder: str) -> DataFrame:
     return rollup.sliding_batch_deltas(posts(spark, folder))
 
 
-def preview_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The first ten delta rows of every arrival batch, by platform then bucket."""
-    from postwave.streaming.preview import first_rows_per_batch
-    return first_rows_per_batch(rollup.batch_deltas(posts(spark, folder)))
-
-
 def rebuild_rollup_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill: quarantine rejects and write the exact five-minute rollup as a new table.
 
@@ -70,7 +64,7 @@ def rebuild_rollup_batch(spark: SparkSession, folder: str) -> DataFrame:
         F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"),
     )
     write_table(once_per_record(split), f"{out}/records", partition_by=["status"])
-    records = spark.read.parquet(f"{out}/records")
+    records = spark.read.schema(split.schema).parquet(f"{out}/records")
     write_table(
         records.where(F.col("status") == "rejected").select(
             "kafka_partition", "kafka_offset", "arrival_ts", "value", "reason"),

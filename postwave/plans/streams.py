@@ -8,15 +8,23 @@ table its sink wrote.  Run against a live Kafka topic, the same functions in
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postwave.sources.stream import topic_file_stream
-from postwave.sources.tables import read_table, table_path
+from postwave.operators import feeds
+from postwave.sources.stream import (
+    LANDED_SCHEMA, publish, published_stream, topic_file_stream, write_in_arrival_order,
+)
+from postwave.sources.tables import POST_MESSAGES_SCHEMA, POST_TOPIC, read_table, table_path
 from postwave.sources.workspace import fresh_dir
 from postwave.streaming import jobs
+from postwave.streaming.preview import PREVIEW_ROWS
 
 # Files per micro-batch when a stream replays a landed table.
 FILES_PER_BATCH = 40
 
+# Arrival-time ranges, and so batches, of a replay in arrival order.
+REPLAY_RANGES = 8
+
 
 class StreamStopped(RuntimeError):
     """Raised inside a batch to stop a stream part way through, as a crash would."""
@@ -35,7 +43,7 @@ def _landed(spark: SparkSession, folder: str, out: str) -> str:
 def land_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Land the post topic into a raw table partitioned by arrival date, each record once."""
     out = fresh_dir(spark, "topic-landing")
-    return spark.read.parquet(_landed(spark, folder, out)).drop("topic")
+    return spark.read.schema(LANDED_SCHEMA).parquet(_landed(spark, folder, out)).drop("topic")
 
 
 def stream_normalized_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,13 +112,52 @@ def stream_rejects_monitor(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_rejects_monitor(spark, f"{out}/counts")
 
 
+def _replay(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The topic as a stream in arrival order, each record once, one arrival-time range per batch."""
+    records = spark.read.schema(POST_MESSAGES_SCHEMA).parquet(table_path(folder, "post_messages"))
+    records = records.where(F.col("topic") == POST_TOPIC).distinct()        # copies of a record are equal rows
+    write_in_arrival_order(records, f"{out}/replay", REPLAY_RANGES)
+    return topic_file_stream(spark, f"{out}/replay", max_files_per_trigger=1)
+
+
 def watermarked_stream_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Rollup that closes buckets at an event-time watermark, replayed in arrival order."""
     out = fresh_dir(spark, "watermarked-rollup")
-    landed = _landed(spark, folder, out)
-    stream = topic_file_stream(spark, landed, max_files_per_trigger=FILES_PER_BATCH)
-    jobs.run_available(jobs.watermarked_rollup(stream, f"{out}/rollup", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/rollup")
+    jobs.run_available(jobs.watermarked_rollup(_replay(spark, folder, out), f"{out}/rollup", f"{out}/checkpoint"))
+    return spark.read.schema(jobs.TOTAL_SCHEMA).parquet(f"{out}/rollup")
+
+
+def preview_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the first ten deltas of every arrival window from inside the stream, batch by batch."""
+    out = fresh_dir(spark, "previews")
+    stream = _replay(spark, folder, out)
+    jobs.run_available(jobs.preview_stream(stream, f"{out}/previews", f"{out}/checkpoint", PREVIEW_ROWS))
+    return jobs.read_preview_stream(spark, f"{out}/previews")
+
+
+def feeds_to_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The live system from end to end: both feeds publish to one topic, and the rollup counts what it reads there.
+
+    The chunk feed publishes every chunk that is one JSON value, the poll feed every
+    post of the polls it keeps.  The rollup stream reads the messages file by file,
+    quarantines what it can't read, writes a preview of each batch and adds the
+    batch to a store that starts empty.  To run it for good, give
+    :func:`postwave.streaming.jobs.ingest_rollup` the trigger ``{"processingTime":
+    "2 seconds"}``; started again on the same folder, it goes on where it stopped.
+    """
+    out = fresh_dir(spark, "live")
+    topic, store = f"{out}/topic", f"{out}/store"
+    chunks = feeds.keep_valid_chunks(read_table(spark, folder, "feed_chunks"))
+    publish(chunks.select(F.col("received_at").alias("arrival_ts"), "value"), topic, "chunk-feed")
+    lines = read_table(spark, folder, "poll_lines")
+    ends = lines.groupBy("feed_id", "poll_id").agg(F.max("polled_at").alias("arrival_ts"))
+    polled = feeds.explode_polls(feeds.poll_status(lines)).join(ends, ["feed_id", "poll_id"])
+    publish(polled, topic, "poll-feed")
+
+    jobs.rollup_store_init(spark, spark.createDataFrame([], jobs.STORED_SCHEMA), store)
+    stream = published_stream(spark, topic, max_files_per_trigger=FILES_PER_BATCH)
+    jobs.run_available(jobs.ingest_rollup(stream, store, f"{out}/checkpoint", dedupe=False, preview=PREVIEW_ROWS))
+    return jobs.read_rollup(spark, store).select("social_media", "timestamp", "count", "unique_count")
 
 
 def compact_live_store(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,13 +67,44 @@ def topic_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str =
     )
 
 
-def publish_stream(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str):
-    """Write ``value`` as unkeyed messages to a Kafka topic (needs the Kafka connector)."""
-    return (
-        messages.select(F.col("value").cast("string"))
-        .writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
+MESSAGE_SCHEMA = "arrival_ts timestamp, value string, publisher string"
+
+
+def publish(messages: DataFrame, topic: str, publisher: str) -> None:
+    """Append ``arrival_ts, value`` rows to a topic kept as files, one unkeyed message each.
+
+    A message is its value as it is; ``publisher`` only names the folder, so that
+    several bridges can write to one topic.
+    """
+    messages.select("arrival_ts", "value").write.mode("append").parquet(f"{topic}/publisher={publisher}")
+
+
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Send the same messages to a Kafka topic (needs the Spark Kafka connector on the classpath)."""
+    (messages.select("value").write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic).save())
+
+
+def published_stream(spark: SparkSession, topic: str, max_files_per_trigger: int = None) -> DataFrame:
+    """Read a topic kept as files as a stream of the topic's usual columns; files have no partitions and offsets."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(topic).select(
+        F.lit(None).cast("int").alias("kafka_partition"), F.lit(None).cast("bigint").alias("kafka_offset"),
+        "arrival_ts", "value")
+
+
+def write_in_arrival_order(records: DataFrame, out: str, ranges: int) -> None:
+    """Write records as ``ranges`` files of equal arrival time, one after another, for a replay in that order.
+
+    A file stream takes the oldest files first, so with one file per trigger each
+    batch is a range.  Ranges start at whole minutes and so split no arrival window.
+    """
+    low, high = records.agg(F.min(F.unix_seconds("arrival_ts")), F.max(F.unix_seconds("arrival_ts"))).first()
+    low = (low or 0) // 60 * 60
+    width = ((high or 0) - low) // (60 * ranges) * 60 + 60
+    for start in range(low, low + ranges * width, width):
+        first, end = (F.timestamp_seconds(F.lit(s)) for s in (start, start + width))
+        inside = (F.col("arrival_ts") >= first) & (F.col("arrival_ts") < end)
+        records.where(inside).coalesce(1).write.mode("append").parquet(out)

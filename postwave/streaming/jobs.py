@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from postwave.functions.time import floor_to_bucket, utc_date
 from postwave.operators.normalize import REASONS, accepted_posts, classify_posts, rejected_records
-from postwave.operators.rollup import KEYS, arrival_window
+from postwave.operators.rollup import KEYS, arrival_window, batch_deltas
 from postwave.operators.store import ROLLUP_COLUMNS, distinct_rows, merge_rollup, stamp_delta
 from postwave.sources.tables import POST_TOPIC, RECORD_KEY, spread
-from postwave.streaming.preview import print_preview
+from postwave.streaming.preview import first_rows_per_batch
 
 # Without a trigger of its own, a job takes what the source holds and stops.
 AVAILABLE_NOW = {"availableNow": True}
@@ -35,12 +35,13 @@ def _overwrite(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All batch folders under ``root`` (with their ``batch_id``), or an empty frame."""
+    """All batch folders under ``root`` (with their ``batch_id``), or an empty frame before the first batch."""
+    schema = f"{schema}, batch_id int"
     try:
-        return spark.read.parquet(root)
+        return spark.read.schema(schema).parquet(root)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], f"{schema}, batch_id int")
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schema)
         raise
 
 
@@ -147,7 +148,8 @@ def ingest_sink(store: str, stream_name: str, preview: int = 0):
     independent of how micro-batches cut the arrival windows: a window split
     over two micro-batches is merged exactly when the store is read.  Several
     streams may feed one store; each needs a name and a checkpoint of its own.
-    With ``preview`` > 0 the first delta rows of each batch are printed.
+    With ``preview`` > 0 the first delta rows of each of the batch's arrival
+    windows are written as well, so that one can watch what comes in.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -165,7 +167,8 @@ def ingest_sink(store: str, stream_name: str, preview: int = 0):
             stamped.write.mode("overwrite").partitionBy("day").parquet(
                 _batch_dir(_stream_dir(f"{store}/windows", stream_name), batch_id))
             if preview:
-                print_preview(window_deltas_by_window(stamped), batch_id, preview)
+                first = first_rows_per_batch(window_deltas_by_window(per_author), preview)
+                _overwrite(first, _stream_dir(f"{store}/previews", stream_name), batch_id)
         finally:
             classified.unpersist()
     return write
@@ -208,16 +211,43 @@ def window_deltas(windows: DataFrame, *by: str) -> DataFrame:
         F.min("_first").alias("first_written_at"), F.max("_last").alias("written_at"))
 
 
-def _named(df: DataFrame) -> DataFrame:
-    return df.withColumn("stream_name", F.col("stream_name").cast("string"))     # a folder named 1 reads as a number
-
-
 def _windows_and_last_batches(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
     """Author-level rows, and the last batch of each stream that touched each arrival day."""
-    windows = _named(_read_batches(spark, f"{store}/windows", WINDOW_SCHEMA))
+    windows = _read_batches(spark, f"{store}/windows", WINDOW_SCHEMA)
     return windows, windows.groupBy("stream_name", "day").agg(F.max("batch_id").alias("last_batch"))
 
 
+STORED_SCHEMA = "social_media string, timestamp timestamp, count bigint, unique_count bigint, " \
+                "created_at timestamp, updated_at timestamp"
+PREVIEW_SCHEMA = "window_start timestamp, rank int, social_media string, timestamp timestamp, count bigint, unique_count bigint"
+
+
+def read_previews(spark: SparkSession, store: str) -> DataFrame:
+    """What each batch of each stream showed of its deltas."""
+    return _read_batches(spark, f"{store}/previews", f"{PREVIEW_SCHEMA}, stream_name string")
+
+
+def preview_sink(out: str, n: int):
+    """``foreachBatch`` writer of the first ``n`` delta rows of each of the batch's arrival windows."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        posts = accepted_posts(classify_posts(spread(batch))).distinct()
+        _overwrite(first_rows_per_batch(batch_deltas(posts), n), out, batch_id)
+    return write
+
+
+def preview_stream(stream: DataFrame, out: str, checkpoint: str, n: int = 10, trigger: dict | None = None):
+    """Write each batch's preview; exact if no arrival window is split over two batches."""
+    return (
+        stream.writeStream.foreachBatch(preview_sink(out, n))
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
+    )
+
+
+def read_preview_stream(spark: SparkSession, out: str) -> DataFrame:
+    """Previews of all batches."""
+    return _read_batches(spark, out, PREVIEW_SCHEMA).drop("batch_id")
+
+
 def arrival_days(spark: SparkSession, store: str) -> tuple[datetime.date | None, datetime.date | None]:
     """First and last arrival day in the store."""
     return tuple(_windows_and_last_batches(spark, store)[1].agg(F.min("day"), F.max("day")).first())
@@ -239,54 +269,60 @@ def compact_days(spark: SparkSession, store: str, first: datetime.date, last: da
 def read_rollup(spark: SparkSession, store: str) -> DataFrame:
     """The store's current rollup: its seed, the compacted days and the arrival windows of all other days."""
     windows, batches = _windows_and_last_batches(spark, store)
-    days = _named(_read_batches(spark, f"{store}/days", DAY_SCHEMA))
+    days = _read_batches(spark, f"{store}/days", DAY_SCHEMA)
     key = ["stream_name", "day", "last_batch"]
     current = days.join(batches, key, "left_semi")
     other = batches.join(days.select(*key).distinct(), key, "left_anti")
     deltas = window_deltas(windows.join(other, ["stream_name", "day"], "left_semi"))
-    return merge_rollup(spark.read.parquet(f"{store}/seed"), deltas.unionByName(current.select(deltas.columns)))
+    return merge_rollup(spark.read.schema(STORED_SCHEMA).parquet(f"{store}/seed"), deltas.unionByName(current.select(deltas.columns)))
 
 
 # ------------------------------------------------ exact rollup (running totals)
 
 AUTHOR_SCHEMA = "social_media string, timestamp timestamp, user_id string, posts bigint, day date"
-TOTAL_SCHEMA = "social_media string, timestamp timestamp, count bigint, unique_count bigint"
+DAYS_SCHEMA = "day date, version int"
 
 
 def exact_sink(store: str):
     """``foreachBatch`` writer of exact running totals.
 
-    Each batch appends its (platform, bucket, author) post counts to an
-    author table partitioned by bucket day, then recomputes the totals of the
-    buckets it touched from that table (only the touched days are read) and
-    writes them under its batch id.  The latest batch's total per key wins.
+    The store keeps one merged table of (platform, bucket, author) post counts for
+    each bucket day.  A batch adds its posts to the tables of the days it touches,
+    writes them as their new versions, and lists every day's newest version.  So it
+    reads no more than those days' tables, however many batches came before, and a
+    batch that is run again starts from the versions it saw the first time.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
         classified = classify_posts(spread(batch)).persist()
         try:
             _overwrite(rejected_records(classified), f"{store}/quarantine", batch_id)
-            authors = exact_rollup_input(accepted_posts(classified))
-            authors.write.mode("overwrite").partitionBy("day").parquet(f"{store}/authors/batch_id={batch_id}")
-            touched = authors.select(*KEYS, "day").distinct()
-            days = [r["day"] for r in touched.select("day").distinct().collect()]
-            history = spark.read.parquet(f"{store}/authors").where(F.col("day").isin(days))
-            history = history.where(F.col("batch_id") <= batch_id)
-            totals = _totals(history.join(touched, [*KEYS, "day"], "left_semi"))
-            _overwrite(totals, f"{store}/totals", batch_id)
+            fresh = exact_rollup_input(accepted_posts(classified))
+            versions = _versions(spark, store, batch_id - 1)
+            touched = fresh.select("day").distinct()
+            merged = (_author_days(spark, store, versions.join(touched, "day", "left_semi"))
+                      .unionByName(fresh).groupBy("day", *KEYS, "user_id").agg(F.sum("posts").alias("posts")))
+            merged.write.mode("overwrite").partitionBy("day").parquet(_batch_dir(f"{store}/authors", batch_id))
+            touched = touched.select("day", F.lit(batch_id).cast("int").alias("version"))
+            _overwrite(versions.join(touched, "day", "left_anti").unionByName(touched).coalesce(1),
+                       f"{store}/versions", batch_id)
         finally:
             classified.unpersist()
     return write
 
 
-def _totals(authors: DataFrame) -> DataFrame:
-    """Posts and distinct authors per key from (key, author, posts) rows of several batches."""
-    per_author = authors.groupBy(*KEYS, "user_id").agg(F.sum("posts").alias("posts"))
-    return per_author.groupBy(*KEYS).agg(
-        F.sum("posts").alias("count"), F.count(F.lit(1)).alias("unique_count")
-    )
+def _versions(spark: SparkSession, store: str, batch_id: int | None = None) -> DataFrame:
+    """Each day's newest version after ``batch_id`` (or the last batch): one row per bucket day."""
+    listed = _read_batches(spark, f"{store}/versions", DAYS_SCHEMA)
+    if batch_id is None:
+        return listed.groupBy("day").agg(F.max("version").alias("version"))
+    return listed.where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
+def _author_days(spark: SparkSession, store: str, versions: DataFrame) -> DataFrame:
+    """Author counts of the given versions of days."""
+    authors = _read_batches(spark, f"{store}/authors", AUTHOR_SCHEMA)
+    return authors.join(F.broadcast(versions.withColumnRenamed("version", "batch_id")), ["day", "batch_id"]).drop("batch_id")
 
 
 def exact_rollup_input(posts: DataFrame) -> DataFrame:
@@ -306,12 +342,9 @@ def ingest_exact(stream: DataFrame, store: str, checkpoint: str, trigger: dict |
 
 
 def read_exact(spark: SparkSession, store: str) -> DataFrame:
-    """Latest running total per (platform, bucket)."""
-    totals = _read_batches(spark, f"{store}/totals", TOTAL_SCHEMA)
-    latest = totals.groupBy(*KEYS).agg(
-        F.max_by(F.struct("count", "unique_count"), "batch_id").alias("t")
-    )
-    return latest.select(*KEYS, "t.count", "t.unique_count")
+    """Posts and distinct authors per (platform, bucket) after the last batch."""
+    return _author_days(spark, store, _versions(spark, store)).groupBy(*KEYS).agg(
+        F.sum("posts").alias("count"), F.count(F.lit(1)).alias("unique_count"))
 
 
 # ------------------------------------------------------ quarantine monitor
@@ -353,6 +386,8 @@ def read_rejects_monitor(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------- event-time watermark rollup
 
+TOTAL_SCHEMA = "social_media string, timestamp timestamp, count bigint, unique_count bigint"
+
 def watermarked_rollup(stream: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes",
                        width: str = "5 minutes", trigger: dict | None = None):
     """Exact rollup that closes buckets at an event-time watermark.

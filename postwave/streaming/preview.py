@@ -14,9 +14,3 @@ def first_rows_per_batch(deltas: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
         "window_start", F.col("rank").cast("int").alias("rank"),
         "social_media", "timestamp", "count", "unique_count",
     )
-
-
-def print_preview(batch: DataFrame, batch_id: int, n: int = PREVIEW_ROWS) -> None:
-    """``foreachBatch`` sink that prints each batch's first ``n`` rows, in order."""
-    print(f"-------- batch {batch_id} --------")
-    batch.orderBy("window_start", "social_media", "timestamp").show(n, truncate=False)

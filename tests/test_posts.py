@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import model
 from postwave.plans import posts as jobs
+from postwave.plans import streams
 
 UTC = datetime.timezone.utc
 
@@ -132,7 +133,7 @@ def test_preview_is_first_ten_per_window(spark, folder, expected):
     for w, items in by_window.items():
         for rank, item in enumerate(sorted(items)[:10], start=1):
             want.add((w, rank, *item))
-    got = set(rows(jobs.preview_batches(spark, folder),
+    got = set(rows(streams.preview_batches(spark, folder),
                    ["window_start", "rank", "social_media", "timestamp", "count", "unique_count"]))
     assert got == want
 
