@@ -15,11 +15,11 @@ import functools
 import heapq
 import os
 import sys
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,11 +52,19 @@ STEPS = {
 
 
 @functools.cache
-def _point_classes() -> np.ndarray:
-    """LETTER, NUMBER, OTHER or SPACES for every code point."""
-    kind = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kind.get(unicodedata.category(chr(i))[0], OTHER) for i in range(sys.maxunicode + 1)),
-                        np.uint8, sys.maxunicode + 1)
+def point_classes() -> np.ndarray:
+    """LETTER, NUMBER, OTHER or SPACES for every code point.
+
+    Which code points are letters or numbers depends on the version of Unicode.
+    So tiktoken is asked for its own: it encodes only what its pattern matches.
+    """
+    table = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, sys.maxunicode + 1))))
+    single_bytes = {bytes([i]): i for i in range(256)}
+    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}")):
+        library = tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        matched = bytes(library.encode_ordinary(every)).decode()
+        table[np.frombuffer(matched.encode("utf-32-le"), np.uint32)] = kind
     table[WHITE_SPACE] = SPACES
     return table
 
@@ -109,7 +117,7 @@ def _scan(steps: np.ndarray, lane: int = 64) -> np.ndarray:
 def piece_starts(text: str, first: np.ndarray) -> np.ndarray:
     """Code-point positions at which pieces begin; ``first`` holds the texts' starts."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    kind = _point_classes().take(points)
+    kind = point_classes().take(points)
     last = np.append(first[1:], len(points)) - 1
     after = np.append(kind[1:], np.uint8(SPACES))
     after[last] = SPACES

@@ -71,6 +71,23 @@ def tempered_weights(documents: DataFrame, power: float = 0.5) -> dict[str, int]
     return {r["stream"]: max(1, round(PERIOD * r["raised"] / total)) for r in streams}
 
 
+def _placed(rows: DataFrame, by: str, chunks: int) -> DataFrame:
+    """Add ``start``: the sizes of all rows of the same ``by`` with a smaller ``place``, a number from 0 to 1.
+
+    Sums run over ``chunks`` stretches of places first and then inside each, so no
+    task needs all rows of a large source.
+    """
+    rows = rows.withColumn("chunk", F.least(F.floor(F.col("place") * chunks), F.lit(chunks - 1)))
+    totals = rows.groupBy(by, "chunk").agg(F.sum("size").alias("total"))
+    earlier = Window.partitionBy(by).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    begins = totals.select(by, "chunk", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("begin"))
+    inside = (Window.partitionBy(by, "chunk").orderBy("place", "draw", "row.doc_id", "size")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (rows.join(begins, [by, "chunk"])
+            .withColumn("start", F.col("begin") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
+            .drop("chunk", "begin"))
+
+
 def mix(documents: DataFrame, weights: dict[str, int], size: Column | None = None,
         block: int = BLOCK_CHARS) -> DataFrame:
     """Schedule every document so that sources interleave by their weights.
@@ -82,44 +99,42 @@ def mix(documents: DataFrame, weights: dict[str, int], size: Column | None = Non
     of the block, its ``release``, ``due`` and ``slot``, and the document's
     ``start`` in its stream.  Sorting by ``mix.slot, mix.start`` gives the mixture.
 
-    Small sources go to the streams that :func:`tempered_weights` made for them,
-    where a random order spreads each over the whole stream.  Other sources
+    Small sources go to the streams that :func:`tempered_weights` made for them.
+    There all of them advance at the same pace: wherever the stream stands, each
+    has had the same share of its documents, to less than a block.  Other sources
     without a weight and null sources share the stream ``REST``, of weight 1
-    unless given.  A
-    source that runs out leaves its slots empty, and the others keep their
-    relative shares; no document is dropped or repeated.  A column named ``mix``
-    is replaced.
+    unless given.  A source that runs out leaves its slots empty, and the others
+    keep their relative shares; no document is dropped or repeated.  A column named
+    ``mix`` is replaced.
     """
     weights = {REST: 1} | weights
-    shared = gcd(*weights.values())
-    weights = {s: w // shared for s, w in weights.items()}
+    common = gcd(*weights.values())
+    weights = {s: w // common for s, w in weights.items()}
     period = sum(weights.values())
     chunks = max(1, documents.count() // CHUNK_ROWS)
     size = F.coalesce(size if size is not None else F.length("text"), F.lit(0)).cast("long")
     names = [s for s in weights if s != REST]
-    own = F.when(F.col("source").isin(names), F.col("source"))
-    packed = (documents.select(
-        F.struct(*(c for c in documents.columns if c != "mix")).alias("row"), size.alias("size"),
-        "source", own.alias("stream"), F.xxhash64("doc_id").alias("draw"))
-        .withColumn("chunk", F.pmod("draw", F.lit(chunks))))
+    draw = F.xxhash64("doc_id")
+    packed = documents.select(
+        F.struct(*(c for c in documents.columns if c != "mix")).alias("row"), size.alias("size"), "source",
+        F.when(F.col("source").isin(names), F.col("source")).alias("stream"), draw.alias("draw"),
+        (F.pmod(draw, F.lit(1 << 40)) / (1 << 40)).alias("place"))
     if any(s.startswith("(small sources ") for s in names):
-        # By source and chunk, so that no task gets all documents of a large source.
-        counts = packed.where("source IS NOT NULL").groupBy("source", "chunk").count()
+        # By source and part, so that no task gets all documents of a large source.
+        part = F.floor(F.col("place") * chunks)
+        counts = packed.where("source IS NOT NULL").groupBy("source", part.alias("part")).count()
         shared = _shared_stream(F.sum("count").over(Window.partitionBy("source")))
-        sizes = counts.select("source", "chunk", shared.alias("shared"))
-        packed = (packed.join(sizes, ["source", "chunk"], "left")
-                  .withColumn("stream", F.coalesce("stream", F.when(F.col("shared").isin(names), F.col("shared")))))
+        sizes = counts.select("source", "part", shared.alias("shared"))
+        packed = (packed.withColumn("part", part).join(sizes, ["source", "part"], "left").drop("part")
+                  .withColumn("small", F.col("stream").isNull() & F.col("shared").isin(names)))
+        small = _placed(packed.where("small").withColumn("stream", F.col("shared")), "source", chunks)
+        whole = packed.where("small").groupBy("source").agg(F.sum("size").alias("whole"))
+        pace = F.coalesce(F.try_divide(F.col("start") + F.col("size") / 2, "whole"), F.lit(0.0))
+        small = small.join(whole, "source").withColumn("place", pace)
+        columns = ["row", "size", "source", "stream", "draw", "place"]
+        packed = packed.where("NOT coalesce(small, false)").select(columns).union(small.select(columns))
     packed = packed.withColumn("stream", F.coalesce("stream", F.lit(REST)))
-
-    # Running totals in two steps: over chunks of bounded size, and inside each.
-    totals = packed.groupBy("stream", "chunk").agg(F.sum("size").alias("total"))
-    earlier = Window.partitionBy("stream").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    begins = totals.select("stream", "chunk", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("begin"))
-    inside = (Window.partitionBy("stream", "chunk").orderBy("draw", "row.doc_id", "size")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    placed = (packed.join(begins, ["stream", "chunk"])
-              .withColumn("start", F.col("begin") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
-              .withColumn("number", F.expr(f"start DIV {block}")))
+    placed = _placed(packed, "stream", chunks).withColumn("number", F.expr(f"start DIV {block}"))
 
     slots = F.broadcast(timetable(documents.sparkSession, weights))      # at most MOST_SLOTS rows
     weight = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))[F.col("stream")]

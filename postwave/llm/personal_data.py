@@ -62,7 +62,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     found = [(start, 0, end) for start, end in _emails(text)]
     if DIGIT.search(text):
         for m in ADDRESS.finditer(text):
-            if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in m[0].split(".")):
+            if all(len(part) < 4 and int(part or 0) < 256 for part in (p.lstrip("0") for p in m[0].split("."))):
                 found.append((m.start(), 1, m.end()))
         for m in CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
@@ -177,9 +177,9 @@ def fit(documents: DataFrame, rows: int = TRAINING_DOCUMENTS, precision: float =
     trees, thresholds, y = BoostedTrees(), np.full(len(KINDS), np.inf), table.label.to_numpy()
     if y.any():
         x = np.stack(table.features.to_list())
-        clear = ~_doubtful(x, y)
+        clear = ~_doubtful(x, y)                # keeps all positive ones
         x, y = x[clear], y[clear]
-        held = np.arange(len(y)) % 3 == 0
+        held = np.arange(len(y)) % 3 == 2
         chance = trees.fit(x[~held], y[~held]).predict(x)
         for kind in range(len(KINDS)):
             own = held & (x[:, 0] == kind)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 4096
 QUERY_ROWS = 1024
+HELD_BLOCKS = 64                # query blocks whose best lists a task keeps at a time
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -30,11 +31,21 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _distinct(ids: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Leave out repeated rows, which would crowd others out of the best."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, data
+    first = {(i, row.tobytes()): n for n, (i, row) in enumerate(zip(ids.tolist(), data))}
+    rows = np.array(sorted(first.values()))
+    return ids[rows], data[rows]
+
+
 def blocks(vectors: DataFrame, key: str, rows: int, build: Callable[[np.ndarray, np.ndarray], list] | None = None,
            extra: tuple[str, ...] = ()) -> DataFrame:
     """Pack ``key, vec_id, vector`` rows into blocks of about ``rows``.
 
     A key with more rows gets several blocks, so no block grows with the data.
+    Repeated rows count once.
     Returns ``key, ids, data`` with one binary column more for each name in
     ``extra``, which ``build`` makes from ids and vectors (after reordering both).
     """
@@ -47,7 +58,7 @@ def blocks(vectors: DataFrame, key: str, rows: int, build: Callable[[np.ndarray,
     def pack(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         ids = table["vec_id"].to_numpy()
-        data = matrix(table["vector"].chunk(0))
+        ids, data = _distinct(ids, matrix(table["vector"].chunk(0)))
         made = [ids, data] if build is None else build(ids, data)
         columns = [table[key].slice(0, 1), *(pa.array([np.ascontiguousarray(x).tobytes()], pa.binary()) for x in made)]
         return pa.table(columns, names=[key, "ids", "data", *extra])
@@ -92,25 +103,31 @@ def search(blocks: DataFrame, queries: DataFrame, key: str, k: int,
            visit: Callable[[Best, dict], None]) -> DataFrame:
     """Best ``k`` vectors of each query over all pairs of blocks with equal ``key``.
 
-    ``visit`` takes a pair's vectors into the query block's best list.  The list
-    lives on within a task, so each pair starts from the kth score of those
-    before it.  Returns ``query_id, rank, vec_id, score``.
+    ``visit`` takes a pair's vectors into the query block's best list.  A task keeps
+    the lists of ``HELD_BLOCKS`` query blocks, so that most pairs start from the kth
+    score of those before them.  Returns ``query_id, rank, vec_id, score``.
     """
     pairs = blocks.join(queries.withColumnsRenamed({"ids": "query_ids", "data": "query_data"}), key)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, Best] = {}
+
+        def hand_on() -> Iterator[pa.RecordBatch]:
+            while known:
+                best = known.popitem()[1]
+                row, vec, score = best.found
+                yield pa.RecordBatch.from_arrays([pa.array(best.ids[row]), pa.array(vec), pa.array(score)],
+                                                 ["query_id", "vec_id", "score"])
         for batch in batches:
             for i in range(len(batch)):
                 block = {n: batch.column(n)[i].as_py() for n in batch.schema.names}
                 if (name := block["query_ids"]) not in known:
+                    if len(known) == HELD_BLOCKS:
+                        yield from hand_on()
                     ids = np.frombuffer(name, np.int64)
                     known[name] = Best(ids, np.frombuffer(block["query_data"]).reshape(len(ids), -1), k)
                 visit(known[name], block)
-        for best in known.values():
-            row, vec, score = best.found
-            yield pa.RecordBatch.from_arrays([pa.array(best.ids[row]), pa.array(vec), pa.array(score)],
-                                             ["query_id", "vec_id", "score"])
+        yield from hand_on()
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.mapInArrow(run, FOUND).distinct().withColumn("rank", F.row_number().over(best))

@@ -54,3 +54,10 @@ def test_digests(documents, ranks, reference):
         (8, 0, digest(b""), digest(b"")),
     }
     assert byte_bpe.token_digests(documents([]), ranks).count() == 0
+
+
+def test_letters_and_numbers_are_those_of_the_library(reference, ranks):
+    vocab, points = byte_bpe.Vocabulary(ranks), [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for i in range(0, len(points), 50_000):
+        texts = ["".join(f"{chr(c)}'s{chr(c)}1 " for c in points[j:j + 500]) for j in range(i, min(i + 50_000, len(points)), 500)]
+        assert vocab.encode(texts).field("ids").to_pylist() == reference.encode_ordinary_batch(texts)

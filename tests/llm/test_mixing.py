@@ -52,3 +52,18 @@ def test_thousands_of_sources_keep_their_shares(spark):
     early = got[got.slot < small.slot.max() // 2]
     assert (early.source != "big").mean() == pytest.approx(30 / 31, abs=0.01)
     assert early.source.nunique() > 2500
+
+
+def test_small_sources_keep_within_a_block_of_their_share(spark):
+    rows = [(i * 1000 + n, f"site{i}", 60 + n % 80) for i in range(120) for n in range(90 + i % 40)]
+    rows += [(10**6 + n, "big", 100) for n in range(9000)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size int")
+    block = 1000
+    got = mixing.mix(df, mixing.tempered_weights(df), F.col("size"), block).select("source", "size", "mix.*").toPandas()
+    assert len(got) == len(rows)
+    small = got[got.source != "big"].sort_values(["slot", "start"])
+    for _, stream in small.groupby("stream"):
+        so_far, total = stream["size"].cumsum(), stream["size"].sum()
+        for _, own in stream.groupby("source"):
+            ahead = own["size"].cumsum() - so_far[own.index] * own["size"].sum() / total
+            assert ahead.abs().max() < block

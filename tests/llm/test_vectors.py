@@ -48,6 +48,19 @@ def test_posting_lists_find_nearly_all(spark, rows):
     assert all(r.score == pytest.approx(cosine(by_id[r.query_id], by_id[r.vec_id]), abs=1e-12) for r in got)
 
 
+def test_repeated_rows_crowd_no_neighbour_out(spark, rows, monkeypatch):
+    monkeypatch.setattr(ball_tree, "LEAF_ROWS", 16)
+    repeated = rows[:100] + [(99, [3.0] * 12)] * 6 + [(98, [2.0] * 12)] * 9
+    once = {(i, tuple(v)) for i, v in repeated}
+    for search, by in ((ball_tree.whole_number_neighbours, 256), (posting_lists.nearest_neighbours, None)):
+        got = search(table(spark, repeated)).collect()
+        assert {q: sum(r.query_id == q for r in got) for q in (0, 50)} == {0: 5, 50: 5}
+        if by:
+            whole = [(i, [math.floor(by * x) for x in v]) for i, v in once]
+            want = brute(whole, lambda a, b: sum(x * y for x, y in zip(a, b)))
+            assert {(r.query_id, -r.score) for r in got} == {(q, score) for q, best in want.items() for score, _ in best}
+
+
 def test_small_tables(spark):
     for search in (ball_tree.whole_number_neighbours, posting_lists.nearest_neighbours):
         assert search(table(spark, [])).count() == 0
