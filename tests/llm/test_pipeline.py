@@ -14,7 +14,7 @@ def test_stages_take_effect(spark, documents, tmp_path):
     by_stage = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path))
-        assert docs.columns == df.columns
+        assert docs.columns == df.columns + (corpus_pipeline.PLACE if name == "source_mixing" else [])
         by_stage[name] = {r.doc_id: r for r in docs.collect()}
     kept = by_stage["language_id"]
     assert set(kept) == {*range(40), *range(100, 140), 203, 204}
@@ -43,6 +43,20 @@ def test_corpus_keeps_the_mixture_order(spark, documents, tmp_path, monkeypatch)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_labels_and_columns_of_any_name_survive(spark, documents):
+    texts = [f"the cat and the dog number {i} were here with all of the others" for i in range(60)]
+    docs = documents(enumerate(texts)).selectExpr(
+        "*", "'kept' AS found", "'kept' AS mix", "'kept' AS t", "'kept' AS row", "'kept' AS size").selectExpr(
+        "* EXCEPT (lang)", "CASE WHEN doc_id = 7 THEN 'xx' WHEN doc_id % 5 > 0 THEN 'en' END AS lang")
+    columns = docs.columns
+    docs = corpus_pipeline.known_language(spark, docs, "")
+    assert {r.doc_id: r.lang for r in docs.collect()} == {i: "xx" if i == 7 else "en" for i in range(60)}
+    docs = corpus_pipeline.mixed_sources(spark, docs, "")
+    assert docs.columns == columns + corpus_pipeline.PLACE
+    assert {tuple(r) for r in docs.select("found", "mix", "t", "row", "size").collect()} == {("kept",) * 5}
+    assert corpus_pipeline.tokens(spark, docs, "").where("lossless").count() == 60
+
+
 def test_unlabelled_documents_are_kept(spark, documents):
     docs = documents([(1, "a text"), (2, "ёлка"), (3, None), (4, "12 !"), (5, "")]).selectExpr(
         "doc_id", "text", "CAST(NULL AS string) AS lang", "source", "n_chars")
