@@ -14,16 +14,18 @@ from postwave.sources.workspace import fresh_dir, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language (null or no letters) and set ``lang`` to the predicted one.
+    """Drop documents without any language (null or no letters) and predict ``lang`` where it is null.
 
-    Without any labelled document there is nothing to predict from, and ``lang`` stays as it is.
+    A label that a document already has stays.  Without any labelled document there
+    is nothing to predict from, and ``lang`` stays null.
     """
     model = language.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("found", language.predict(F.col("text"), model))
-    return (found.where(F.col("found.lang") != language.UNKNOWN)
-            .withColumn("lang", F.col("found.lang")).select(docs.columns))
+    found = docs.select(F.struct("*").alias("row"), language.predict(F.col("text"), model).alias("found"))
+    lang = F.coalesce("row.lang", "found.lang").alias("lang")
+    return found.where(F.col("found.lang") != language.UNKNOWN).select(
+        *(lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,23 +39,26 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
-def _mixture(docs: DataFrame) -> DataFrame:
-    return mixing.mix(docs, mixing.tempered_weights(docs)).orderBy("mix.slot", "mix.start", "doc_id")
+PLACE = ["mixture_slot", "mixture_start"]
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents in the order in which the sources' target weights interleave them."""
-    return _mixture(docs).select(docs.columns)
+    """Give each document its place in the order in which the sources' target weights interleave them.
 
+    Files are not read back in the order they were written, so the place stands in
+    two more columns: the mixture is the documents sorted by ``PLACE`` and ``doc_id``.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")
+    placed = mixing.mix(rows, mixing.tempered_weights(docs))
+    return placed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in PLACE),
+                         F.col("mix.slot").alias(PLACE[0]), F.col("mix.start").alias(PLACE[1]))
 
-def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids and their byte offsets of each text, and whether they decode to that text.
 
-    Files are not read back in the order they were written, so each row also has
-    its place in the mixture: sort by ``slot, start, doc_id``.
-    """
-    both = _mixture(docs).withColumn("t", byte_bpe.round_trip(F.col("text"), byte_bpe.read_ranks()))
-    return both.select("doc_id", "lang", "source", "mix.slot", "mix.start", F.col("t.ids").alias("token_ids"), F.col("t.ends").alias("token_ends"),
+def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token ids and their byte offsets of each text, whether they decode to that text, and its place if it has one."""
+    both = docs.withColumn("t", byte_bpe.round_trip(F.col("text"), byte_bpe.read_ranks()))
+    place = [c for c in PLACE if c in docs.columns]
+    return both.select("doc_id", "lang", "source", *place, F.col("t.ids").alias("token_ids"), F.col("t.ends").alias("token_ends"),
                        (F.col("t.decoded") == F.col("text").cast("binary")).alias("lossless"))
 
 
@@ -71,4 +76,4 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs, out = read_table(spark, folder, "documents"), fresh_dir(spark, "corpus")
     for number, (name, stage) in enumerate(STAGES):
         docs = written(spark, stage(spark, docs, folder), f"{out}/{number}-{name}")
-    return docs.orderBy("slot", "start", "doc_id")
+    return docs.orderBy(*(c for c in PLACE if c in docs.columns), "doc_id")
