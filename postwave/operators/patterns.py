@@ -5,14 +5,14 @@ UTC day (0..287).  Profiles are aggregates per (platform, slot) or (platform,
 weekday), a few hundred rows each, joined back to the buckets.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwave import BUCKET_SECONDS
 from postwave.functions.time import utc_date
 from postwave.operators.rollup import KEYS
 
-HISTORY_DAYS = 28
+HALF_LIFE_DAYS = 28
 SLOTS_PER_DAY = 86400 // BUCKET_SECONDS
 
 
@@ -24,41 +24,31 @@ def _with_slot(rollup: DataFrame) -> DataFrame:
     })
 
 
-def forecast_next_day(rollup: DataFrame, history_days: int = HISTORY_DAYS) -> DataFrame:
+def forecast_next_day(rollup: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """Expected posts per platform and bucket for the day after the last day with posts.
 
-    The forecast is the slot's mean over the last ``history_days`` days
-    (missing buckets count as zero) times the weekday factor: the mean daily
-    posts on the target's weekday over the mean daily posts of all days.
+    The forecast is the slot's mean over all days with posts (missing buckets count
+    as zero) times the weekday factor: the mean daily posts on the target's weekday
+    over those of all days.  Every day of the history counts, and a day that is
+    ``half_life_days`` older than another weighs half as much.  One table with a row
+    per platform, day and slot, which the rollup is, serves all of it.
     """
     r = _with_slot(rollup)
-    last = r.groupBy("social_media").agg(F.max("day").alias("_last"))
-    r = r.join(last, "social_media").where(
-        F.col("day") > F.date_sub(F.col("_last"), history_days)
-    )
-    daily = r.groupBy("social_media", "day").agg(F.sum("count").alias("_posts"))
-    days = daily.groupBy("social_media").agg(
-        F.count(F.lit(1)).alias("_days"), F.avg("_posts").alias("_daily_mean")
-    )
-    weekday = daily.groupBy("social_media", F.dayofweek("day").alias("_dow")).agg(
-        F.avg("_posts").alias("_dow_mean")
-    )
-    slots = r.groupBy("social_media", "slot").agg(F.sum("count").alias("_slot_posts"))
-    target = last.select("social_media", F.date_add("_last", 1).alias("_target"))
-    grid = target.select(
-        "social_media", "_target", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))).alias("slot")
-    )
-    out = (
-        grid.join(days, "social_media")
-        .join(slots, ["social_media", "slot"], "left")
-        .join(weekday.withColumnRenamed("_dow", "_tdow"),
-              (grid["social_media"] == weekday["social_media"]) & (F.dayofweek("_target") == F.col("_tdow")), "left")
-        .drop(weekday["social_media"])
-    )
-    slot_mean = F.try_divide(F.coalesce(F.col("_slot_posts"), F.lit(0)), F.col("_days"))
-    factor = F.coalesce(F.try_divide(F.col("_dow_mean"), F.col("_daily_mean")), F.lit(1.0))
-    start = F.unix_date("_target").cast("bigint") * 86400
-    return out.select(
+    daily = r.groupBy("social_media", "day").agg(F.sum("count").alias("posts"))
+    newest = F.max("day").over(Window.partitionBy("social_media"))
+    daily = daily.withColumn("target", F.date_add(newest, 1))
+    daily = daily.withColumn("weight", F.pow(F.lit(0.5), F.datediff("target", "day") / half_life_days))
+    same = F.when(F.dayofweek("day") == F.dayofweek("target"), F.col("weight"))
+    levels = daily.groupBy("social_media", "target").agg(
+        F.sum("weight").alias("days"), F.sum(F.col("weight") * F.col("posts")).alias("all"),
+        F.try_divide(F.sum(same * F.col("posts")), F.sum(same)).alias("weekday_mean"))
+    slots = (r.join(F.broadcast(daily.select("social_media", "day", "weight")), ["social_media", "day"])
+             .groupBy("social_media", "slot").agg(F.sum(F.col("weight") * F.col("count")).alias("slot_posts")))
+    grid = levels.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))))
+    slot_mean = F.coalesce("slot_posts", F.lit(0.0)) / F.col("days")
+    factor = F.coalesce(F.try_divide(F.col("weekday_mean"), F.col("all") / F.col("days")), F.lit(1.0))
+    start = F.unix_date("target").cast("bigint") * 86400
+    return grid.join(slots, ["social_media", "slot"], "left").select(
         "social_media",
         F.timestamp_seconds(start + F.col("slot") * BUCKET_SECONDS).alias("timestamp"),
         slot_mean.alias("slot_mean"),
@@ -67,23 +57,32 @@ def forecast_next_day(rollup: DataFrame, history_days: int = HISTORY_DAYS) -> Da
     )
 
 
+def _of_others(value: str, by: list[str]) -> tuple[Column, Column]:
+    """Mean and standard deviation of ``value`` over the other rows of the same ``by``."""
+    group, x = Window.partitionBy(*by), F.col(value).cast("double")
+    n, total, squares = (F.sum(y).over(group) - y for y in (F.lit(1.0), x, x * x))
+    mean = F.try_divide(total, n)
+    variance = F.try_divide(squares - total * mean, n - 1)
+    return mean, F.sqrt(F.greatest(variance, F.lit(0.0)))
+
+
 def anomalous_buckets(rollup: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Buckets whose posts, or posts per author, sit ``threshold`` deviations above normal.
 
-    Normal posts come from the same slot of the day on other days; normal
-    posts per author from all buckets of the platform.  A burst of posts from
-    few authors (a bot) shows as a high posts-per-author score.
+    Normal posts are those of the same slot on all other days; normal posts per
+    author those of the platform's other buckets of the day.  A bucket
+    is never part of its own normal, else a burst would hide itself in a short
+    history.  Deviations count as at least the root of the mean (and a tenth of it),
+    so that a slot that hardly varies does not flag every extra post.  A burst of
+    posts from few authors (a bot) shows as a high posts-per-author score.
     """
     r = _with_slot(rollup).withColumn("ppa", F.try_divide(F.col("count"), F.col("unique_count")))
-    by_slot = r.groupBy("social_media", "slot").agg(
-        F.avg("count").alias("expected_count"), F.stddev_samp("count").alias("_sd")
-    )
-    by_platform = r.groupBy("social_media").agg(
-        F.avg("ppa").alias("_ppa_mean"), F.stddev_samp("ppa").alias("_ppa_sd")
-    )
-    scored = r.join(by_slot, ["social_media", "slot"]).join(by_platform, "social_media")
-    count_z = F.try_divide(F.col("count") - F.col("expected_count"), F.col("_sd"))
-    ppa_z = F.try_divide(F.col("ppa") - F.col("_ppa_mean"), F.col("_ppa_sd"))
+    mean, deviation = _of_others("count", ["social_media", "slot"])
+    ppa_mean, ppa_deviation = _of_others("ppa", ["social_media", "day"])
+    scored = r.withColumns({"expected_count": mean, "_sd": deviation, "_ppa_mean": ppa_mean, "_ppa_sd": ppa_deviation})
+    least = F.greatest(F.sqrt("expected_count"), F.col("expected_count") / 10)
+    count_z = F.try_divide(F.col("count") - F.col("expected_count"), F.greatest("_sd", least))
+    ppa_z = F.try_divide(F.col("ppa") - F.col("_ppa_mean"), F.greatest("_ppa_sd", F.col("_ppa_mean") / 10))
     scored = scored.withColumns({"count_z": count_z, "ppa_z": ppa_z})
     reason = (
         F.when(F.col("count_z") > threshold, F.lit("post_burst"))

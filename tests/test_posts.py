@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import model
+from postwave.operators.patterns import anomalous_buckets, forecast_next_day
 from postwave.plans import posts as jobs
 from postwave.plans import streams
 
@@ -289,10 +290,32 @@ def test_approximations_within_bounds(spark, folder, expected):
         assert abs(s - counts[(a, u)] / totals[a]) <= 0.005
 
 
-def test_patterns_run_on_the_rollup(spark, folder):
-    forecast = jobs.forecast_post_counts(spark, folder)
-    per_platform = forecast.groupBy("social_media").count().collect()
-    assert all(r["count"] == 288 for r in per_platform)
-    assert forecast.where(F.col("forecast_posts") < 0).count() == 0
-    flagged = jobs.anomalous_buckets(spark, folder)
-    assert flagged.where(~F.col("reason").isin("post_burst", "author_concentration")).count() == 0
+def made_up_rollup(spark, days):
+    """Twitter posts of one slot, and twice as many of another, on each of the given (day, posts, authors)."""
+    start = datetime.datetime(2026, 1, 5, tzinfo=UTC)                     # a Monday
+    rows = [("twitter", start + datetime.timedelta(days=day, minutes=5 * slot), posts * slot, authors * slot)
+            for day, posts, authors in days for slot in (1, 2)]
+    return spark.createDataFrame(rows, "social_media string, timestamp timestamp, count long, unique_count long")
+
+
+def test_forecast_weighs_the_whole_history_by_age(spark):
+    days = [(day, 100 if day % 7 == 0 else 30, 20) for day in range(70)]          # the next day is a Monday
+    got = {r.timestamp: r for r in forecast_next_day(made_up_rollup(spark, days), half_life_days=10).collect()}
+    assert len(got) == 288
+    weight = {day: 0.5 ** ((70 - day) / 10) for day, _, _ in days}
+    mean = sum(weight[day] * posts for day, posts, _ in days) / sum(weight.values())
+    first = got[min(got) + datetime.timedelta(minutes=5)]
+    assert first.slot_mean == pytest.approx(mean)
+    assert first.forecast_posts == pytest.approx(100)
+    assert sum(r.forecast_posts for r in got.values()) == pytest.approx(300)
+
+
+def test_bursts_stand_out_in_a_short_history(spark):
+    days = [(day, 40 + day % 3, 20) for day in range(6)]
+    assert anomalous_buckets(made_up_rollup(spark, days)).isEmpty()
+    flagged = anomalous_buckets(made_up_rollup(spark, [*days, (6, 400, 200)])).collect()
+    assert {(r["count"], r.reason) for r in flagged} == {(400, "post_burst"), (800, "post_burst")}
+    bots = made_up_rollup(spark, days).union(made_up_rollup(spark, [(5, 41, 2)]).where("count = 41").selectExpr(
+        "social_media", "timestamp + INTERVAL 1 HOUR", "count", "unique_count"))
+    bots = bots.union(made_up_rollup(spark, [(5, 40, 20)]).selectExpr("social_media", "timestamp + INTERVAL 3 HOUR", "count", "unique_count"))
+    assert [(r["count"], r.unique_count, r.reason) for r in anomalous_buckets(bots).collect()] == [(41, 2, "author_concentration")]
