@@ -21,7 +21,7 @@ from postwave.sources.workspace import fresh_dir, written
 
 BLOCK_ENTRIES = 8_000_000       # matrix entries in a block of columns
 FEW_PAIRS = 4                   # pairs for each list entry that are compared at once
-LOW = np.uint64(16)
+CHOSEN = 8                      # rows of a long list that all others are compared with in a turn
 
 
 def _shingle_sets(texts: pa.Array, shingle: int) -> Iterator[np.ndarray]:
@@ -64,7 +64,7 @@ def _blocks(documents: DataFrame, shingle: int, blocks: int) -> DataFrame:
                 row = np.repeat(np.array([_digest(s) for s in sets], np.int64), [len(s) for s in sets])
                 block = (column % np.uint64(blocks)).astype(np.uint16)
                 order = np.argsort(block, kind="stable")
-                column, row, block = column[order] >> LOW, row[order], block[order]
+                column, row, block = column[order] >> np.uint64(24), row[order], block[order]
                 for first, end in zip(*(np.searchsorted(block, np.unique(block), side) for side in ("left", "right"))):
                     own = row[first:end]
                     runs = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
@@ -72,8 +72,8 @@ def _blocks(documents: DataFrame, shingle: int, blocks: int) -> DataFrame:
                         "block": pa.array([int(block[first])], pa.int32()),
                         "rows": [own[runs].tobytes()],
                         "runs": [np.diff(runs, append=len(own)).astype(np.uint32).tobytes()],
-                        "high": [(column[first:end] >> LOW).astype(np.uint32).tobytes()],
-                        "low": [column[first:end].astype(np.uint16).tobytes()]})
+                        "high": [(column[first:end] >> np.uint64(8)).astype(np.uint32).tobytes()],
+                        "low": [column[first:end].astype(np.uint8).tobytes()]})
     return documents.select("text").mapInArrow(deal, "block int, rows binary, runs binary, high binary, low binary")
 
 
@@ -82,7 +82,7 @@ def _shared_columns(blocks: DataFrame, count: int) -> DataFrame:
     def several(table: pa.Table) -> pa.Table:
         def all_of(name: str, kind: type) -> np.ndarray:
             return np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        column = (all_of("high", np.uint32).astype(np.uint64) << LOW) | all_of("low", np.uint16)
+        column = (all_of("high", np.uint32).astype(np.uint64) << np.uint64(8)) | all_of("low", np.uint8)
         row = np.repeat(all_of("rows", np.int64), all_of("runs", np.uint32))
         in_order = np.sort(column)
         column_twice = np.unique(in_order[1:][in_order[1:] == in_order[:-1]])
@@ -117,12 +117,12 @@ def _overlapping(pairs: DataFrame, matrix: DataFrame, percent: int) -> DataFrame
 
 
 def _links(lists: DataFrame, matrix: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Links that join all rows within the threshold, from ``gram, row, n`` entries where such rows meet.
+    """Links that join all rows within the threshold, from ``gram, row, n, place`` entries where such rows meet.
 
-    A list of many near copies has too many pairs.  So first one row of each
-    list, another one each turn, is compared with all others of its list; what
-    it links needs no comparing among itself.  Once few pairs of unlinked rows
-    are left, or a turn no longer helps, all of them are compared.
+    A list of many near copies has too many pairs.  So first ``CHOSEN`` rows of
+    each list, others each turn, are compared with all of their list; what they
+    link needs no comparing among itself.  Once few pairs of unlinked rows are
+    left, or a turn no longer helps, all of them are compared.
     """
     spark = lists.sparkSession
     close = (100 * F.least("n", "n_to") >= percent * F.greatest("n", "n_to")) & (F.col("root") != F.col("root_to"))
@@ -136,15 +136,23 @@ def _links(lists: DataFrame, matrix: DataFrame, percent: int, folder: str) -> Da
                        .agg(F.sum("all"), F.sum(F.col("all").cast("double") * F.col("all") - F.col("own")) / 2).first())
         if not pairs:
             return links
-        if last := pairs <= FEW_PAIRS * rows or pairs > before / 2:
+        if last := pairs <= FEW_PAIRS * rows or pairs > 0.9 * before:
             to = waiting
         else:
-            draw = F.struct(F.xxhash64("row", F.lit(turn)), "row", "n", "root")
-            to = written(spark, waiting.groupBy("gram").agg(F.min(draw).alias("to")).select("gram", "to.*"),
+            draw = F.xxhash64("row", F.lit(turn))
+            first = F.min(F.struct(draw, "row", "n", "place", "root")).alias("to")
+            to = written(spark, waiting.groupBy("gram", F.pmod(draw, F.lit(CHOSEN))).agg(first).select("gram", "to.*"),
                          f"{folder}/chosen-{turn}")
-        to = to.withColumnsRenamed({"row": "row_to", "n": "n_to", "root": "root_to"})
+        to = to.withColumnsRenamed({"row": "row_to", "n": "n_to", "root": "root_to", "place": "place_to"})
         met = waiting.join(to, "gram").where(close)
-        met = met.select(F.least("row", "row_to").alias("a"), F.greatest("row", "row_to").alias("b")).distinct()
+        pair = [F.least("row", "row_to").alias("a"), F.greatest("row", "row_to").alias("b")]
+        if last:
+            # Two rows share nothing before the first column in which they meet, so what follows bounds their overlap.
+            left = F.max(F.least(F.col("n") - F.col("place"), F.col("n_to") - F.col("place_to"))).alias("left")
+            met = (met.where("row < row_to").groupBy(*pair, F.col("n"), F.col("n_to")).agg(left)
+                   .where(_reaching(F.col("left"), F.col("n"), F.col("n_to"), percent)).select("a", "b"))
+        else:
+            met = met.select(*pair).distinct()
         found = written(spark, _overlapping(met, matrix, percent), f"{folder}/links-{turn}")
         links = links.union(found)
         if last:
@@ -152,7 +160,7 @@ def _links(lists: DataFrame, matrix: DataFrame, percent: int, folder: str) -> Da
         roots = connected_components(links).toDF("row", "root_now")
         waiting = (waiting.join(to.select("gram", F.col("row_to").alias("row")), ["gram", "row"], "left_anti")
                    .join(roots, "row", "left")
-                   .select("gram", "row", "n", F.coalesce("root_now", "row").alias("root")))
+                   .select("gram", "row", "n", "place", F.coalesce("root_now", "row").alias("root")))
         waiting = written(spark, waiting, f"{folder}/waiting-{turn}")
         before, turn = pairs, turn + 1
 
@@ -166,7 +174,7 @@ def similar_documents(documents: DataFrame, shingle: int = 4, percent: int = 85,
     of the group.  A document's set holds its different ``shingle``-word runs,
     or all its words as one run if they are fewer.  Null texts and texts without
     words have no shingles and stay alone.  Null ids take part but never name a
-    group.  Overlaps are counted on 48 bits or more of each shingle's hash.
+    group.  Overlaps are counted on 40 bits or more of each shingle's hash.
     """
     spark, folder = documents.sparkSession, fresh_dir(documents.sparkSession, "jaccard")
     sets = written(spark, documents.select("doc_id", shingle_set(F.col("text"), shingle).alias("s"))
@@ -185,7 +193,9 @@ def similar_documents(documents: DataFrame, shingle: int = 4, percent: int = 85,
     matrix = written(spark, matrix, f"{folder}/matrix")
     least = F.expr(f"(n * {percent} + 99) DIV 100")
     head = F.slice("grams", F.lit(1), F.greatest(F.size("grams") - least + 1, F.lit(0)).cast("int"))
-    lists = written(spark, matrix.select(F.explode(head).alias("gram"), "row", "n"), f"{folder}/lists")
+    lists = matrix.select("row", "n", F.size("grams").alias("size"), F.posexplode(head).alias("at", "gram"))
+    lists = lists.select("gram", "row", "n", (F.col("n") - F.col("size") + F.col("at")).alias("place"))
+    lists = written(spark, lists, f"{folder}/lists")
     roots = connected_components(_links(lists, matrix, percent, folder))
     named = rows.join(roots.withColumnRenamed("node", "row"), "row", "left").select(
         "row", "first_id", F.coalesce("root", "row").alias("root"))
