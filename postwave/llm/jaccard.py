@@ -127,7 +127,7 @@ def _links(lists: DataFrame, matrix: DataFrame, percent: int, folder: str) -> Da
     spark = lists.sparkSession
     close = (100 * F.least("n", "n_to") >= percent * F.greatest("n", "n_to")) & (F.col("root") != F.col("root_to"))
     links = spark.createDataFrame([], "a long, b long")
-    waiting, before, turn = lists.withColumn("root", F.col("row")), float("inf"), 0
+    waiting, before, few, turn = lists.withColumn("root", F.col("row")), float("inf"), 0, 0
     while True:
         # Pairs of a list, less those within one component.
         inside = waiting.groupBy("gram", "root").agg(F.count("*").alias("rows"))
@@ -136,7 +136,8 @@ def _links(lists: DataFrame, matrix: DataFrame, percent: int, folder: str) -> Da
                        .agg(F.sum("all"), F.sum(F.col("all").cast("double") * F.col("all") - F.col("own")) / 2).first())
         if not pairs:
             return links
-        if last := pairs <= FEW_PAIRS * rows or pairs > 0.9 * before:
+        few = few or FEW_PAIRS * rows                   # in proportion to what there was to compare
+        if last := pairs <= few or pairs > 0.9 * before:
             to = waiting
         else:
             draw = F.xxhash64("row", F.lit(turn))
