@@ -21,7 +21,7 @@ from postwave.sources.workspace import fresh_dir, written
 
 BLOCK_ENTRIES = 8_000_000       # matrix entries in a block of columns
 FEW_PAIRS = 4                   # pairs for each list entry that are compared at once
-CHOSEN = 8                      # rows of a long list that all others are compared with in a turn
+CHOSEN = 32                     # rows of a long list that all others are compared with in a turn
 
 
 def _shingle_sets(texts: pa.Array, shingle: int) -> Iterator[np.ndarray]:
