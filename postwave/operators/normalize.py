@@ -31,6 +31,14 @@ AUTHOR_PATHS = {
     "youtube": "$.snippet.channelId",
 }
 
+# Where each platform keeps the text of a post.
+TEXT_PATHS = {
+    "twitter": "$.text",
+    "facebook": "$.message",
+    "instagram": "$.caption.text",
+    "youtube": "$.snippet.title",
+}
+
 
 def _by_platform(tag: Column, branches: dict) -> Column:
     out = None
@@ -105,16 +113,19 @@ def _stage_post(df: DataFrame, apply_offset: bool, bucket_seconds: int) -> DataF
 
 def classify_posts(records: DataFrame, value: str = "value",
                    apply_offset: bool = False,
-                   bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: int = BUCKET_SECONDS, with_text: bool = False) -> DataFrame:
     """Add ``social_media, event_time, timestamp, user_id, reason`` to each record.
 
-    ``reason`` is NULL for accepted records.  Input columns are kept.  The
+    ``reason`` is NULL for accepted records.  Input columns are kept; with
+    ``with_text``, ``text`` is the post's text (NULL unless a string).  The
     work is split into staged projections (parse, pick fields, build the
     wall clock, convert) so each JSON parse happens once per record.
     """
     staged = _stage_fields(_stage_parse(records, value))
     staged = _stage_post(_stage_clock(staged, apply_offset), apply_offset, bucket_seconds)
-    return computed_once(staged.select(*records.columns, *POST_COLUMNS, "reason"))
+    text = _by_platform(F.col("_tag"), {p: json_field(F.col("_v"), path) for p, path in TEXT_PATHS.items()})
+    text = F.when(F.schema_of_variant(text) == "STRING", F.try_variant_get(text, "$", "string"))
+    return computed_once(staged.select(*records.columns, *POST_COLUMNS, "reason", *([text.alias("text")] if with_text else [])))
 
 
 def accepted_posts(classified: DataFrame, keep=("kafka_partition", "kafka_offset", "arrival_ts")) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwave.operators import approx, arrivals, authors, reports, rollup
+from postwave.operators import approx, arrivals, authors, fields, lateness, reports, rollup, texts
 from postwave.operators.normalize import (
     POST_COLUMNS, accepted_posts, classify_posts, normalize_records, once_per_record, reject_records,
     rejected_records,
@@ -21,6 +21,11 @@ def posts(spark: SparkSession, folder: str, apply_offset: bool = False) -> DataF
     return normalize_records(topic(spark, folder), apply_offset=apply_offset)
 
 
+def posts_with_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted posts with their text; copies of a record are not removed."""
+    return accepted_posts(classify_posts(topic(spark, folder), with_text=True), keep=("text",))
+
+
 def normalize_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Platform, event time, five-minute bucket and author of every accepted record."""
     return posts(spark, folder)
@@ -210,3 +215,29 @@ def author_retention(spark: SparkSession, folder: str) -> DataFrame:
 def suspected_bot_authors(spark: SparkSession, folder: str) -> DataFrame:
     """Authors whose rhythm, hours and volume look like a machine's."""
     return authors.machine_like_authors(posts(spark, folder))
+
+
+def coordinated_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Networks of authors who post the same text at nearly the same time."""
+    return texts.coordinated_authors(posts_with_text(spark, folder))
+
+
+def trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the ten words and hashtags whose number of authors rose most above the week before."""
+    return texts.trending_words(posts_with_text(spark, folder))
+
+
+def nowcast_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bucket's final post count as foreseen at the moment it ended."""
+    return lateness.nowcast_buckets(posts(spark, folder))
+
+
+def incomplete_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts that each logged request's answer lacked because they arrived late."""
+    stored = written(spark, posts(spark, folder), fresh_dir(spark, "posts"))
+    return lateness.incomplete_answers(read_table(spark, folder, "range_requests"), stored)
+
+
+def topic_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields of the crawled JSON posts per platform, with their types, shares and dates."""
+    return fields.field_profile(topic(spark, folder))
