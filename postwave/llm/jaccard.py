@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postwave.operators.components import connected_components
 from postwave.llm.words import followed, slices, words
+from postwave.operators.components import connected_components
 from postwave.sources.workspace import fresh_dir, written
 
-BLOCK_ENTRIES = 8_000_000       # matrix entries in a block of columns
+BLOCK_ENTRIES = 4_000_000       # matrix entries in a block of columns, which one task holds
 FEW_PAIRS = 4                   # pairs for each list entry that are compared at once
 CHOSEN = 32                     # rows of a long list that all others are compared with in a turn
 
@@ -82,22 +82,21 @@ def _shared_columns(blocks: DataFrame, count: int) -> DataFrame:
     def several(table: pa.Table) -> pa.Table:
         def all_of(name: str, kind: type) -> np.ndarray:
             return np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        column = (all_of("high", np.uint32).astype(np.uint64) << np.uint64(8)) | all_of("low", np.uint8)
-        row = np.repeat(all_of("rows", np.int64), all_of("runs", np.uint32))
-        in_order = np.sort(column)
-        column_twice = np.unique(in_order[1:][in_order[1:] == in_order[:-1]])
-        if len(column_twice):
-            at = np.minimum(np.searchsorted(column_twice, column), len(column_twice) - 1)
-            keep = column_twice[at] == column
-            column, row = column[keep], row[keep]
-            order = np.lexsort((row, column))
-            column, row = column[order], row[order]
-            fresh = np.append(True, (column[1:] != column[:-1]) | (row[1:] != row[:-1]))
-            column, row = column[fresh], row[fresh]                 # documents with equal sets are one row
-            _, at, rows = np.unique(column, return_inverse=True, return_counts=True)
-            column, row = column[rows[at] > 1], row[rows[at] > 1]
-        else:
-            column, row = column[:0], row[:0]
+        column = all_of("high", np.uint32).astype(np.uint64)
+        column <<= np.uint64(8)
+        column |= all_of("low", np.uint8)
+        order = np.argsort(column)
+        column = column[order]
+        again = column[1:] == column[:-1]
+        keep = np.append(again, False) | np.append(False, again)
+        column, order = column[keep], order[keep]
+        row = np.repeat(all_of("rows", np.int64), all_of("runs", np.uint32))[order]
+        order = np.lexsort((row, column))
+        column, row = column[order], row[order]
+        fresh = np.append(True, (column[1:] != column[:-1]) | (row[1:] != row[:-1]))[:len(column)]
+        column, row = column[fresh], row[fresh]                     # documents with equal sets are one row
+        _, at, rows = np.unique(column, return_inverse=True, return_counts=True)
+        column, row = column[rows[at] > 1], row[rows[at] > 1]
         gram = column.astype(np.int64) * count + table["block"][0].as_py()
         return pa.table({"gram": gram, "row": row})
     return blocks.groupBy("block").applyInArrow(several, "gram long, row long")
