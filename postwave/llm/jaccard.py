@@ -124,7 +124,9 @@ def _links(lists: DataFrame, matrix: DataFrame, percent: int, folder: str) -> Da
     left, or a turn no longer helps, all of them are compared.
     """
     spark = lists.sparkSession
-    close = (100 * F.least("n", "n_to") >= percent * F.greatest("n", "n_to")) & (F.col("root") != F.col("root_to"))
+    # Two rows share nothing before the first column in which they meet, so what follows there bounds their overlap.
+    left = F.least(F.col("n") - F.col("place"), F.col("n_to") - F.col("place_to"))
+    close = _reaching(left, F.col("n"), F.col("n_to"), percent) & (F.col("root") != F.col("root_to"))
     links = spark.createDataFrame([], "a long, b long")
     waiting, before, few, turn = lists.withColumn("root", F.col("row")), float("inf"), 0, 0
     while True:
@@ -146,13 +148,7 @@ def _links(lists: DataFrame, matrix: DataFrame, percent: int, folder: str) -> Da
         to = to.withColumnsRenamed({"row": "row_to", "n": "n_to", "root": "root_to", "place": "place_to"})
         met = waiting.join(to, "gram").where(close)
         pair = [F.least("row", "row_to").alias("a"), F.greatest("row", "row_to").alias("b")]
-        if last:
-            # Two rows share nothing before the first column in which they meet, so what follows bounds their overlap.
-            left = F.max(F.least(F.col("n") - F.col("place"), F.col("n_to") - F.col("place_to"))).alias("left")
-            met = (met.where("row < row_to").groupBy(*pair, F.col("n"), F.col("n_to")).agg(left)
-                   .where(_reaching(F.col("left"), F.col("n"), F.col("n_to"), percent)).select("a", "b"))
-        else:
-            met = met.select(*pair).distinct()
+        met = (met.where("row < row_to") if last else met).select(*pair).distinct()
         found = written(spark, _overlapping(met, matrix, percent), f"{folder}/links-{turn}")
         links = links.union(found)
         if last:
