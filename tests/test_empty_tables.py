@@ -17,6 +17,7 @@ def empty(spark, sf):
 
 @pytest.mark.parametrize("job", [
     posts.rebuild_rollup_batch, feeds.incremental_replay_suppression, streams.land_topic_messages,
+    posts.coordinated_authors, posts.trending_words, posts.nowcast_buckets, posts.topic_field_profile,
     streams.feeds_to_rollup, streams.ingest_posts_stream_exact, streams.watermarked_stream_rollup,
 ])
 def test_no_rows_in_no_rows_out(spark, empty, job):
