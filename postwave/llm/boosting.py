@@ -6,19 +6,20 @@ import numpy as np
 class BoostedTrees:
     """Logistic boosting with trees that ask the same question at all nodes of a level."""
 
-    def __init__(self, trees: int = 80, depth: int = 4, rate: float = 0.3, bins: int = 32):
-        self.trees, self.depth, self.rate, self.bins = trees, depth, rate, bins
+    def __init__(self, trees: int = 80, depth: int = 4, rate: float = 0.3):
+        self.trees, self.depth, self.rate = trees, depth, rate
         self.levels: list[tuple[list[tuple[int, float]], np.ndarray]] = []
         self.base = 0.0
 
-    def fit(self, x: np.ndarray, y: np.ndarray) -> "BoostedTrees":
-        self.base = float(np.log((y.mean() + 1e-3) / (1 - y.mean() + 1e-3)))
-        cuts = [np.unique(np.quantile(column, np.linspace(0, 1, self.bins)[:-1])) for column in x.T]
+    def fit(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray, cuts: list[np.ndarray]) -> "BoostedTrees":
+        """Fit rows that stand for ``weight`` equal ones each; questions compare a column with one of its ``cuts``."""
+        mean = np.average(y, weights=weight)
+        self.base = float(np.log((mean + 1e-3) / (1 - mean + 1e-3)))
         binned = [np.searchsorted(c, column, side="left") for c, column in zip(cuts, x.T)]
         score = np.full(len(y), self.base)
         for _ in range(self.trees):
             chance = 1 / (1 + np.exp(-score))
-            slope, curve = y - chance, chance * (1 - chance)
+            slope, curve = weight * (y - chance), weight * chance * (1 - chance)
             leaf, questions = np.zeros(len(y), np.int64), []
             for _ in range(self.depth):
                 questions.append(self._best(leaf, binned, cuts, slope, curve))
@@ -52,10 +53,13 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-score))
 
 
-def calibrated_threshold(chance: np.ndarray, y: np.ndarray, precision: float) -> float:
-    """The lowest score above which held-out rows reach ``precision``; infinite if none does."""
+def calibrated_threshold(chance: np.ndarray, y: np.ndarray, weight: np.ndarray, precision: float) -> float:
+    """The lowest score above which held-out rows reach ``precision``; infinite if none does.
+
+    Each row stands for ``weight`` equal ones.
+    """
     order = np.argsort(-chance, kind="stable")
-    share = np.cumsum(y[order]) / np.arange(1, len(y) + 1)
+    share = np.cumsum((weight * y)[order]) / np.cumsum(weight[order])
     last_of_tie = np.append(np.diff(chance[order]) != 0, True)[:len(y)]
     good = np.flatnonzero((share >= precision) & last_of_tie)
     return float(chance[order][good[-1]]) if len(good) else np.inf

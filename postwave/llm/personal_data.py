@@ -10,14 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postwave.llm.boosting import BoostedTrees, calibrated_threshold
-from postwave.llm.sampling import bounded_sample
 from postwave.llm.text import text_slices
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int,base:boolean,score:double>>"
-TRAINING_DOCUMENTS = 4000
 PRECISION = 0.99
 
+# Where the trees may divide each feature (see ``features``): kind, counts, shares, and yes or no.
+COUNTS = np.array([*range(65), 72, 80, 96, 112, 128, 160, 192, 256, 384, 512, 1024], np.float64)
+SHARES = np.arange(32) / 32
+CUTS = [np.arange(4.0), COUNTS, *[SHARES] * 4, *[COUNTS] * 3, *[np.zeros(1)] * 5]
+GRADED = range(1, 9)
+MOST_ROWS = 100_000
+
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 DIGIT = re.compile(r"[0-9]")
@@ -134,15 +139,39 @@ def examples(text: str) -> list[tuple[float, list[float]]]:
                     for s, k, e in candidates(text) if not any(taken[s:e])]
 
 
-def _doubtful(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Unlabelled candidates that may well be personal data, so they are no counterexamples.
+def labelled_candidates(documents: DataFrame) -> DataFrame:
+    """How often each ``label`` and combination of feature ``bins`` occurs in the texts of all documents.
+
+    Spelled-out addresses without a label are left out, as they may well be personal data.
+    """
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column(0)):
+                found = [(y, x) for text in texts for y, x in examples(text) if y or x[0]]
+                if found:
+                    x = np.array([x for _, x in found], np.float64)
+                    bins = np.stack([np.searchsorted(cuts, column) for cuts, column in zip(CUTS, x.T)], 1)
+                    rows, times = np.unique(np.column_stack([[y for y, _ in found], bins]).astype(np.int32),
+                                            axis=0, return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(rows[:, 0]), pa.array(list(rows[:, 1:]), pa.list_(pa.int32())), pa.array(times)],
+                        ["label", "bins", "times"])
+
+    return (documents.select("text").mapInArrow(label, "label int, bins array<int>, times long")
+            .groupBy("label", "bins").agg(F.sum("times").alias("times")))
+
+
+def _clear(found: DataFrame) -> DataFrame:
+    """Labelled candidates without those that may well be personal data and so are no counterexamples.
 
-    These are spelled-out addresses, and grouped numbers with the format of a
-    known phone or card number.
+    These are grouped numbers with the format (kind, size, groups, longest group)
+    of a known phone or card number.
     """
-    formats = [tuple(row) for row in x[:, [0, 1, 6, 7]]]     # kind, size, groups, longest group
-    known = {f for f, label in zip(formats, y) if label and f[0] in (2, 3) and f[2] > 1}
-    return (y == 0) & np.array([f[0] == 0 or f in known for f in formats], bool)
+    bins = F.col("bins")
+    form = F.when(bins[0].isin(2, 3) & (bins[6] > 1), F.array(*(bins[i] for i in (0, 1, 6, 7))))
+    found = found.withColumn("form", form)
+    known = found.where("label = 1 and form is not null").select("form").distinct()
+    return found.where("label = 1").union(found.where("label = 0").join(known, "form", "left_anti").select(found.columns))
 
 
 class SpanModel(NamedTuple):
@@ -152,8 +181,8 @@ class SpanModel(NamedTuple):
     thresholds: np.ndarray
 
 
-def fit(documents: DataFrame, rows: int = TRAINING_DOCUMENTS, precision: float = PRECISION) -> SpanModel:
-    """Fit the trees on the candidates of about ``rows`` documents.
+def fit(documents: DataFrame, precision: float = PRECISION) -> SpanModel:
+    """Fit the trees on the candidates of all documents.
 
     Labels come from the texts: credentials beyond doubt, and what the plain
     patterns find, rewritten in forms that they miss (:func:`examples`).  The
@@ -161,29 +190,35 @@ def fit(documents: DataFrame, rows: int = TRAINING_DOCUMENTS, precision: float =
     rule confirms.  Every third candidate is held out to set each kind's
     threshold, the score at which ``precision`` is reached; a kind that never
     reaches it adds nothing, and one without counterexamples counts from 0.5.
-    """
-    names = "label double, features array<double>"
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch.column(0)):
-                found = [example for text in texts for example in examples(text)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([y for y, _ in found], pa.float64()),
-                     pa.array([x for _, x in found], pa.list_(pa.float64()))], ["label", "features"])
-
-    table = (bounded_sample(documents.select("doc_id", "text"), "doc_id", rows).select("text")
-             .mapInArrow(label, names).orderBy(F.xxhash64("features")).limit(50 * rows).toPandas())
-    trees, thresholds, y = BoostedTrees(), np.full(len(KINDS), np.inf), table.label.to_numpy()
+    Spark counts how often each combination of feature bins occurs, and the trees
+    are fitted on these counts.  While there are over ``MOST_ROWS`` combinations,
+    neighbouring bins are merged, so every candidate counts however many there are.
+    """
+    found = labelled_candidates(documents).persist()
+    try:
+        clear = _clear(found)
+        for halvings in range(7):               # after six, no more than MOST_ROWS combinations exist
+            merged = F.transform("bins", lambda b, i: F.when(i.between(GRADED[0], GRADED[-1]), F.shiftright(b, halvings)).otherwise(b))
+            table = (clear.groupBy("label", merged.alias("bins")).agg(F.sum("times").alias("times"))
+                     .orderBy(F.xxhash64("bins"), "label").limit(MOST_ROWS + 1).toPandas())
+            if len(table) <= MOST_ROWS:
+                break
+    finally:
+        found.unpersist()
+    trees, thresholds, y = BoostedTrees(), np.full(len(KINDS), np.inf), table.label.to_numpy(np.float64)
     if y.any():
-        x = np.stack(table.features.to_list())
-        clear = ~_doubtful(x, y)                # keeps all positive ones
-        x, y = x[clear], y[clear]
-        held = np.arange(len(y)) % 3 == 2
-        chance = trees.fit(x[~held], y[~held]).predict(x)
+        every = 2 ** halvings
+        cuts = [c[every - 1::every] if i in GRADED else c for i, c in enumerate(CUTS)]
+        # A bin's highest value stands for it.
+        x = np.stack([np.append(c, np.inf)[b] for c, b in zip(cuts, np.stack(table.bins.to_list()).T)], 1)
+        ends = table.times.cumsum().to_numpy()
+        held = ends // 3 - (ends - table.times.to_numpy()) // 3
+        fitted = table.times.to_numpy() - held
+        chance = trees.fit(x[fitted > 0], y[fitted > 0], fitted[fitted > 0], cuts).predict(x)
         for kind in range(len(KINDS)):
-            own = held & (x[:, 0] == kind)
-            thresholds[kind] = calibrated_threshold(chance[own], y[own], precision)
+            own = (held > 0) & (x[:, 0] == (kind if kind < 4 else np.inf))
+            thresholds[kind] = calibrated_threshold(chance[own], y[own], held[own], precision)
             if own.any() and y[own].all():
                 thresholds[kind] = min(thresholds[kind], 0.5)
     return SpanModel(trees, thresholds)

@@ -70,3 +70,15 @@ def test_one_candidate_and_no_documents(documents):
     made_up = "password=abcdefghijklmnopqrst"
     assert personal_data.span_report(documents([(1, made_up)])).count() == 1
     assert personal_data.span_report(documents([])).count() == 0
+
+
+def test_every_document_counts_towards_the_model(documents):
+    made_up = "password=abcdefghijklmnopqrst"
+    found = personal_data.labelled_candidates(documents((i, made_up) for i in range(9000)))
+    assert [(r.label, r.times) for r in found.collect()] == [(1, 9000)]
+
+
+def test_merged_bins_still_tell_hidden_forms(corpus, monkeypatch):
+    monkeypatch.setattr(personal_data, "MOST_ROWS", 40)
+    found = corpus.where("doc_id >= 150").select(personal_data.find(F.col("text"), personal_data.fit(corpus)).alias("found"))
+    assert found.where("exists(found, s -> s.kind = 'email')").count() == len(HIDDEN["email"])
