@@ -55,19 +55,25 @@ def coordinated_authors(posts: DataFrame, least_words: int = 5) -> DataFrame:
         F.expr("substr(node, instr(node, ':') + 1)").alias("user_id"), "network", "authors", "texts")
 
 
-def trending_words(posts: DataFrame, days_before: int = 7, top: int = 10) -> DataFrame:
+def trending_words(posts: DataFrame, days_before: int = 7, top: int = 10, tasks: int = 8) -> DataFrame:
     """Per UTC day, the words whose number of authors rose most above any of the days before.
 
     A word is an unbroken run of letters, marks, digits and underscores with at
     least one letter, and a ``#`` or ``@`` directly before it belongs to it.  Case
     does not matter, and links are left out.  ``authors`` used the word that day;
     ``previous`` is the highest such number on the ``days_before`` days before.
+
+    Posts move as they are, an author's day to one of ``tasks`` tasks, and only
+    there fall into words; with more tasks for more posts, a task's memory stays
+    the same.
     """
     plain = F.array_join(F.filter(py_split(F.col("text")), lambda piece: ~piece.contains("://")), " ")
     runs = F.regexp_extract_all(plain, F.lit(r"[#@]?[\p{L}\p{M}\p{Nd}_]++"), F.lit(0))
     words = F.array_distinct(F.transform(F.filter(runs, lambda run: run.rlike(r"\p{L}")), F.lower))
     day = utc_date(F.col("event_time"))
-    uses = posts.select(day.alias("day"), "social_media", "user_id", F.explode(words).alias("word")).distinct()
+    author_day = ["day", "social_media", "user_id"]
+    said = posts.select(day.alias("day"), "social_media", "user_id", words.alias("words")).where(F.size("words") > 0)
+    uses = said.repartition(tasks, *author_day).select(*author_day, F.explode("words").alias("word")).distinct()
     daily = uses.groupBy("day", "word").agg(F.count("*").alias("authors"))
     before = Window.partitionBy("word").orderBy(F.unix_date("day")).rangeBetween(-days_before, -1)
     daily = daily.withColumn("previous", F.coalesce(F.max("authors").over(before), F.lit(0).cast("long")))

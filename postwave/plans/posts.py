@@ -224,7 +224,8 @@ def coordinated_authors(spark: SparkSession, folder: str) -> DataFrame:
 
 def trending_words(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the ten words and hashtags whose number of authors rose most above the week before."""
-    return texts.trending_words(posts_with_text(spark, folder))
+    splits = read_table(spark, folder, "post_messages").rdd.getNumPartitions()
+    return texts.trending_words(posts_with_text(spark, folder), tasks=8 * splits)
 
 
 def nowcast_buckets(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Physical plans: predicates reach the scan and no row-at-a-time Python runs."""
 
+import re
+
 from postwave.plans import feeds, posts, store
 
 
@@ -28,3 +30,11 @@ def test_no_python_evaluation(spark, sf):
 def test_top_k_limits_before_the_shuffle(spark, sf):
     text = plan(posts.top_authors_daily(spark, sf))
     assert text.count("WindowGroupLimit") >= 2 or "WindowGroupLimit" in text
+
+
+def test_words_are_counted_by_more_tasks_for_more_posts(spark, tmp_path, sf):
+    topic = spark.read.parquet(f"{sf}/post_messages.parquet")
+    for files in (1, 40):
+        topic.repartition(files).write.parquet(f"{tmp_path}/{files}/post_messages.parquet")
+        splits = spark.read.parquet(f"{tmp_path}/{files}/post_messages.parquet").rdd.getNumPartitions()
+        assert f"user_id, {8 * splits})" in re.sub(r"#\d+", "", plan(posts.trending_words(spark, f"{tmp_path}/{files}")))
