@@ -95,16 +95,23 @@ def published_stream(spark: SparkSession, topic: str, max_files_per_trigger: int
         "arrival_ts", "value")
 
 
-def write_in_arrival_order(records: DataFrame, out: str, ranges: int) -> None:
-    """Write records as ``ranges`` files of equal arrival time, one after another, for a replay in that order.
-
-    A file stream takes the oldest files first, so with one file per trigger each
-    batch is a range.  Ranges start at whole minutes and so split no arrival window.
+def write_in_arrival_order(records: DataFrame, out: str, ranges: int, files: int) -> None:
+    """Write records as ``ranges`` ranges of equal arrival time, one after another, for a replay in that order.
+
+    A file stream takes the oldest files first.  Each range has exactly ``files``
+    files, so with as many per trigger each batch is a range, written and read by
+    ``files`` tasks at once.  Every file also holds a row of nulls, which belongs to
+    no topic, as Spark writes no file for an empty partition.  Ranges start at whole
+    minutes and so split no arrival window; copies of a record share a range.
     """
     low, high = records.agg(F.min(F.unix_seconds("arrival_ts")), F.max(F.unix_seconds("arrival_ts"))).first()
     low = (low or 0) // 60 * 60
     width = ((high or 0) - low) // (60 * ranges) * 60 + 60
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in records.schema]
+    fillers = records.sparkSession.range(files).select(*nulls, F.col("id").cast("int").alias("file"))
+    numbered = records.withColumn("file", F.pmod(F.xxhash64(*records.columns), F.lit(files)).cast("int"))
     for start in range(low, low + ranges * width, width):
         first, end = (F.timestamp_seconds(F.lit(s)) for s in (start, start + width))
         inside = (F.col("arrival_ts") >= first) & (F.col("arrival_ts") < end)
-        records.where(inside).coalesce(1).write.mode("append").parquet(out)
+        (numbered.where(inside).union(fillers).repartitionById(files, "file").drop("file")
+         .write.mode("append").parquet(out))
