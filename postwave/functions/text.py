@@ -17,7 +17,7 @@ PY_WS = (
 )
 
 # JSON's own insignificant white space: space, tab, CR and LF.
-JSON_WS = r"[ \t\r\n]"
+JSON_WS = " \t\r\n"
 
 
 def py_strip(col: Column) -> Column:
@@ -27,7 +27,7 @@ def py_strip(col: Column) -> Column:
 
 def json_strip(col: Column) -> Column:
     """Remove leading and trailing JSON white space (space, tab, CR, LF)."""
-    return F.regexp_replace(col, rf"^{JSON_WS}+|{JSON_WS}+\z", "")
+    return F.btrim(col, F.lit(JSON_WS))
 
 
 def py_split(col: Column) -> Column:

@@ -63,22 +63,23 @@ def shift_to_utc(ts: Column, offset_seconds: Column) -> Column:
     return F.timestamp_seconds(F.unix_seconds(ts) - offset_seconds)
 
 
-def instagram_seconds(field: Column) -> Column:
-    """Epoch seconds given as a JSON number (truncated) or an integer string.
+def instagram_number(field: Column, as_text: Column) -> Column:
+    """Epoch seconds given as a JSON number (truncated) or an integer string, of any size.
 
-    ``field`` is the variant holding ``created_time``.  Strings follow
-    Python's ``int()``: surrounding white space, a sign, digits and single
-    underscores between digits.  Years outside 1..9999 give NULL.
+    ``field`` is the variant holding ``created_time`` and ``as_text`` its text.
+    Strings follow Python's ``int()``: surrounding white space, a sign, digits and
+    single underscores between digits.
     """
     kind = F.schema_of_variant(field)
-    text = py_strip(F.try_variant_get(field, "$", "string"))
-    from_text = F.when(
-        text.rlike(r"^[+-]?[0-9]+(_[0-9]+)*\z"),
-        F.regexp_replace(text, "_", "").try_cast("bigint"),
-    )
+    digits = F.regexp_extract(as_text, rf"^{PY_WS}*([+-]?[0-9]+(?:_[0-9]+)*){PY_WS}*\z", 1)
+    from_text = F.replace(digits, F.lit("_"), F.lit("")).try_cast("bigint")
     from_number = F.try_variant_get(field, "$", "double").try_cast("bigint")
-    n = F.when(kind == "STRING", from_text).when(kind.rlike(_NUMERIC_VARIANT), from_number)
-    return F.when(n.between(MIN_EPOCH_SECOND, MAX_EPOCH_SECOND), n)
+    return F.when(kind == "STRING", from_text).when(kind.rlike(_NUMERIC_VARIANT), from_number)
+
+
+def in_known_years(seconds: Column) -> Column:
+    """Epoch seconds within the years 1 to 9999; NULL outside them."""
+    return F.when(seconds.between(MIN_EPOCH_SECOND, MAX_EPOCH_SECOND), seconds)
 
 
 def floor_to_bucket(ts: Column, width_seconds: int = 300) -> Column:

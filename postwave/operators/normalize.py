@@ -16,7 +16,7 @@ from postwave.functions.json import json_field, json_text
 from postwave.functions.once import computed_once
 from postwave.functions.text import json_strip
 from postwave.functions.time import (
-    floor_to_bucket, instagram_seconds, iso_offset, iso_time, shift_to_utc, spaced_offset, spaced_time,
+    floor_to_bucket, in_known_years, instagram_number, iso_offset, iso_time, shift_to_utc, spaced_offset, spaced_time,
 )
 
 POST_COLUMNS = ["social_media", "event_time", "timestamp", "user_id"]
@@ -48,7 +48,8 @@ def _by_platform(tag: Column, branches: dict) -> Column:
 
 
 def _stage_parse(records: DataFrame, value: str) -> DataFrame:
-    text = json_strip(F.col(value))
+    records = records.withColumn("_text", json_strip(F.col(value)))
+    text = F.col("_text")
     parsed = F.try_parse_json(text)
     single = (
         (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
@@ -64,18 +65,18 @@ def _stage_fields(df: DataFrame) -> DataFrame:
         .when(tag == "youtube", json_field(v, "$.snippet.publishedAt")) \
         .when(tag.isin("facebook", "instagram"), json_field(v, "$.created_time"))
     author = _by_platform(tag, {p: json_field(v, path) for p, path in AUTHOR_PATHS.items()})
-    return df.withColumns({"_tag": tag, "_time": raw_time, "_author": author})
+    df = df.withColumns({"_tag": tag, "_time": raw_time, "_author": author})
+    return df.withColumn("_time_text", F.try_variant_get("_time", "$", "string"))
 
 
 def _stage_clock(df: DataFrame, apply_offset: bool) -> DataFrame:
-    tag, t = F.col("_tag"), F.col("_time")
-    text_time = F.try_variant_get(t, "$", "string")
+    tag, text_time = F.col("_tag"), F.col("_time_text")
     clock = _by_platform(tag, {
         "twitter": spaced_time(text_time),
         "facebook": iso_time(text_time, 5),
         "youtube": iso_time(text_time, 1),
     })
-    cols = {"_clock": clock, "_epoch": F.when(tag == "instagram", instagram_seconds(t))}
+    cols = {"_clock": clock, "_epoch": F.when(tag == "instagram", instagram_number(F.col("_time"), text_time))}
     if apply_offset:
         cols["_offset"] = _by_platform(tag, {
             "twitter": spaced_offset(text_time),
@@ -88,7 +89,7 @@ def _stage_clock(df: DataFrame, apply_offset: bool) -> DataFrame:
 
 def _stage_post(df: DataFrame, apply_offset: bool, bucket_seconds: int) -> DataFrame:
     tag, a = F.col("_tag"), F.col("_author")
-    event_time = F.when(tag == "instagram", F.timestamp_seconds(F.col("_epoch"))) \
+    event_time = F.when(tag == "instagram", F.timestamp_seconds(in_known_years(F.col("_epoch")))) \
         .otherwise(F.col("_clock"))
     if apply_offset:
         event_time = shift_to_utc(event_time, F.col("_offset"))

@@ -2,6 +2,7 @@
 
 import re
 
+from postwave.operators.normalize import accepted_posts, classify_posts
 from postwave.plans import feeds, posts, store
 
 
@@ -38,3 +39,9 @@ def test_words_are_counted_by_more_tasks_for_more_posts(spark, tmp_path, sf):
         topic.repartition(files).write.parquet(f"{tmp_path}/{files}/post_messages.parquet")
         splits = spark.read.parquet(f"{tmp_path}/{files}/post_messages.parquet").rdd.getNumPartitions()
         assert f"user_id, {8 * splits})" in re.sub(r"#\d+", "", plan(posts.trending_words(spark, f"{tmp_path}/{files}")))
+
+
+def test_decoder_is_small_enough_to_be_compiled(spark, sf, capsys):
+    accepted_posts(classify_posts(spark.read.parquet(f"{sf}/post_messages.parquet"))).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000             # the JVM only interprets methods of more bytes
