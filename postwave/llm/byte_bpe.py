@@ -59,7 +59,7 @@ def point_classes() -> np.ndarray:
     So tiktoken is asked for its own: it encodes only what its pattern matches.
     """
     table = np.full(sys.maxunicode + 1, OTHER, np.uint8)
-    every = "".join(map(chr, (*range(0xD800), *range(0xE000, sys.maxunicode + 1))))
+    every = np.r_[:0xD800, 0xE000:sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
     single_bytes = {bytes([i]): i for i in range(256)}
     for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}")):
         library = tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})

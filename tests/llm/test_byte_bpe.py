@@ -1,5 +1,6 @@
 import hashlib
 import random
+import tracemalloc
 
 import pytest
 import tiktoken
@@ -61,3 +62,12 @@ def test_letters_and_numbers_are_those_of_the_library(reference, ranks):
     for i in range(0, len(points), 50_000):
         texts = ["".join(f"{chr(c)}'s{chr(c)}1 " for c in points[j:j + 500]) for j in range(i, min(i + 50_000, len(points)), 500)]
         assert vocab.encode(texts).field("ids").to_pylist() == reference.encode_ordinary_batch(texts)
+
+
+def test_classes_of_code_points_take_little_memory():
+    tracemalloc.start()
+    try:
+        byte_bpe.point_classes.__wrapped__()
+        assert tracemalloc.get_traced_memory()[1] < 40_000_000
+    finally:
+        tracemalloc.stop()
