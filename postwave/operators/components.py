@@ -13,10 +13,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     do not matter.  Returns ``node, root``, where nodes share a ``root`` exactly
     if a path joins them.
 
-    Every round merges each node into the neighbour that a fresh random order
-    puts first, which shrinks any graph, long chains and stars alike, by a
-    constant share.  Each round is written to the session's shared folder, so a
-    lost executor costs one round at most.
+    Every round merges each node into the neighbour that a random order puts
+    first.  An order serves two rounds: the first shrinks any graph, long chains and
+    stars alike, by a constant share, and the second merges what is left of a star
+    whole, as its middle then comes first.  Each round is written to the session's
+    shared folder, so a lost executor costs one round at most.
     """
     spark = links.sparkSession
     folder = fresh_dir(spark, "components")
@@ -25,10 +26,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     members, turn = None, 0
     while not links.isEmpty():
         turn += 1
+        order = F.lit((turn + 1) // 2)
         both = links.union(links.select("b", "a"))
         first = both.groupBy(F.col("a").alias("node")).agg(
-            F.min(F.struct(F.xxhash64("b", F.lit(turn)).alias("order"), F.col("b").alias("to"))).alias("best"))
-        own = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), F.col("node").alias("to"))
+            F.min(F.struct(F.xxhash64("b", order).alias("order"), F.col("b").alias("to"))).alias("best"))
+        own = F.struct(F.xxhash64("node", order).alias("order"), F.col("node").alias("to"))
         moves = written(spark, first.select("node", F.least("best", own)["to"].alias("to")), f"{folder}/moves-{turn}")
         if members is None:
             members = moves.withColumnRenamed("to", "root")

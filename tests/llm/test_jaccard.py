@@ -1,6 +1,8 @@
 import random
 
 from postwave.llm.jaccard import similar_documents
+from postwave.operators import components
+from postwave.sources.workspace import written
 
 
 def shingles(text, size=4):
@@ -62,3 +64,11 @@ def test_repeated_rows_null_ids_and_empty_tables(documents):
     assert sorted((tuple(r) for r in got.collect()), key=str) == sorted(
         [(3, 3, 2), (3, 3, 2), (2, 3, 2), (None, 3, 2), (None, 0, None), (9, 0, 9)], key=str)
     assert similar_documents(documents([])).collect() == []
+
+
+def test_a_star_of_links_is_merged_in_two_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(components, "written", lambda spark, df, path: rounds.append(path) or written(spark, df, path))
+    found = components.connected_components(spark.range(1, 1000).selectExpr("id AS a", "500L AS b")).collect()
+    assert len({r.node for r in found}) == 999 and len({r.root for r in found}) == 1
+    assert sum("/moves-" in path for path in rounds) == 2
